@@ -124,6 +124,23 @@ def prune_decisions(reports: DataFrame, metric: str = "recall", mode: str = "max
         F.when(~is_rung, F.lit("max_t")).when(stopped_rung, F.lit("rung")).alias("reason"))
 
 
+def best_so_far(lines: DataFrame) -> DataFrame:
+    """For each distinct report line, the sweep's best recall among lines stamped no later.
+
+    Ties of the best value go to the earliest line, then the smallest trial
+    id. The window spans one sweep's lines, ordered by timestamp.
+    """
+    distinct = lines.dropDuplicates()
+    value = nan_to_null(F.col("recall"))
+    frame = Window.partitionBy("experiment").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
+    best = F.min(F.when(value.isNotNull(), F.struct((-value).alias("neg"), F.col("timestamp").alias("ts"),
+                                                      F.col("trial_id").alias("trial_id")))).over(frame)
+    ranked = distinct.withColumn("_best", best)
+    return ranked.select("experiment", "trial_id", "training_iteration",
+                         F.timestamp_seconds(F.col("timestamp")).alias("reported_at"),
+                         (-F.col("_best.neg")).alias("best_recall"), F.col("_best.trial_id").alias("best_trial_id"))
+
+
 def best_trials(trials: DataFrame, metric: str = "recall", mode: str = "max", k: int = 1,
                 by: Sequence[str] = ("experiment",)) -> DataFrame:
     """Top ``k`` trials per group by a metric; missing or undefined metrics are skipped.

@@ -72,3 +72,13 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return version
+
+    def read_all(self, schema: StructType, at_most: int | None = None) -> DataFrame:
+        """Every committed version together (one attempt per number): an append-only log."""
+        chosen: dict[int, str] = {}
+        for number, folder in self.versions():
+            if at_most is None or number <= at_most:
+                chosen.setdefault(number, folder)
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[chosen[n] for n in sorted(chosen)])

@@ -13,9 +13,13 @@ import duckdb
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(root, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    tables: dict[str, list[str]] = {}
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        # A table may arrive as several files named <table>-<n>.parquet.
+        tables.setdefault(os.path.basename(path)[: -len(".parquet")].split("-")[0], []).append(path)
+    for name, paths in tables.items():
+        files = ", ".join(f"'{p}'" for p in paths)
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet([{files}])")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
 
