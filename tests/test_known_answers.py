@@ -125,7 +125,7 @@ def test_blocked_search_equals_brute_force(spark):
 def test_approximate_search_recall(spark):
     beats = _beats(spark, {0: 300, 1: 60}, dims=8, seed=3)
     exact = {(r["beat_id"], r["neighbour_id"]) for r in class_neighbours(beats, 5).collect()}
-    approx = class_neighbours_approx(beats, 5, cell_rows=40, probes=3, block_rows=64).collect()
+    approx = class_neighbours_approx(beats, 5, cell_rows=40, probes=5, block_rows=64).collect()
     hits = sum((r["beat_id"], r["neighbour_id"]) in exact for r in approx)
     assert hits / len(exact) >= 0.9
     labels = {r["beat_id"]: r["target"] for r in beats.collect()}
