@@ -44,13 +44,14 @@ def dense_confusion(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     itself adds at most K*K rows per group; missing cells count 0.
     """
     by = list(by)
-    classes = (cells.select(*by, F.col("target").alias("cls"))
-               .unionByName(cells.select(*by, F.col("prediction").alias("cls")))
+    keys = by or ["_all"]
+    if not by:
+        cells = cells.withColumn("_all", F.lit(0))
+    classes = (cells.select(*keys, F.col("target").alias("cls"))
+               .unionByName(cells.select(*keys, F.col("prediction").alias("cls")))
                .distinct())
-    pairs = (classes.withColumnRenamed("cls", "target")
-             .join(classes.withColumnRenamed("cls", "prediction"), by) if by else
-             classes.withColumnRenamed("cls", "target").join(classes.withColumnRenamed("cls", "prediction")))
-    return (pairs.join(cells, [*by, "target", "prediction"], "left")
+    pairs = classes.withColumnRenamed("cls", "target").join(classes.withColumnRenamed("cls", "prediction"), keys)
+    return (pairs.join(cells, [*keys, "target", "prediction"], "left")
             .select(*by, "target", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 

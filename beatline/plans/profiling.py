@@ -9,8 +9,7 @@ from beatline.functions.columns import exact_label
 from beatline.operators import metrics
 from beatline.operators.balance import class_counts, class_shares
 from beatline.operators.scoring import linear_heads, score_linear
-from beatline.sources.beats import (SAMPLES, assemble_signal, dataset, read_table, table_path,
-                                    valid_beats)
+from beatline.sources.beats import SAMPLES, assemble_signal, dataset, read_table, valid_beats
 
 
 def explore_dataset(spark: SparkSession, root: str, name: str = "arrhythmia") -> DataFrame:
@@ -63,6 +62,3 @@ def confusion_report(spark: SparkSession, root: str, name: str = "arrhythmia") -
     counts = metrics.confusion_counts(scored, ["model_id"])
     return metrics.confusion_shares(counts, ["model_id"]).select("model_id", "target", "prediction", "n", "share")
 
-
-def test_beats_table(spark: SparkSession, root: str, name: str = "arrhythmia") -> str:
-    return table_path(root, dataset(name).test)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.operators import trials as ops
-from beatline.session import job_dir
+from beatline.session import fresh_dir, job_dir
 from beatline.sources.beats import read_table, table_path
 from beatline.sources.store import VersionedTable, source_key
-from beatline.sources.trials import PARAMS_SCHEMA, REPORT_SCHEMA, raw_export_metric, typed_exports, typed_reports
+from beatline.sources.trials import (PARAMS_SCHEMA, REPORT_SCHEMA, raw_export_metric, read_export_folder,
+                                     typed_exports, typed_reports, write_trials)
 
 FINAL_SCHEMA = "experiment string, trial_id string, last struct<training_iteration:int,timestamp:bigint," \
                "time_total_s:double,loss:double,recall:double,accuracy:double>"
@@ -121,3 +122,22 @@ def _param_expr(raw: DataFrame, name: str):
     kind = "double" if name == "dropout" else "bigint"
     text = F.col(f"config_{name}") if f"config_{name}" in raw.columns else F.lit(None).cast("string")
     return F.when(F.trim(text) != "", text.try_cast(kind)).alias(name)
+
+
+def export_trials(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write every trial's final report line as a flat CSV export and read it back typed.
+
+    The final line of each trial (highest iteration, then latest timestamp,
+    then largest total time) is written with its configuration flattened to
+    ``config_<name>`` columns and a tag built from the trial folder, the
+    layout of hand-kept exports; reading the folder back gives the typed rows
+    of ``read_trials``.
+    """
+    lines = report_lines(spark, root).dropDuplicates()
+    rank = F.row_number().over(Window.partitionBy("experiment", "trial_id").orderBy(
+        F.col("training_iteration").desc(), F.col("timestamp").desc(), F.col("time_total_s").desc()))
+    final = lines.withColumn("_r", rank).where(F.col("_r") == 1).drop("_r")
+    tagged = final.withColumn("experiment_tag", F.regexp_extract("trial_dir", r"^train_[^_]+_(.*)_\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2}$", 1))
+    path = out_dir or fresh_dir(spark, "exports")
+    write_trials(tagged, path)
+    return typed_exports(read_export_folder(spark, path, "results_export.csv"))

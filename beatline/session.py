@@ -35,23 +35,19 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the work root if it has no folder yet."""
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(job_dir(spark, "checkpoints"))
-
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``beatline`` importable on executors (like ``--py-files``), once per SparkContext.
 
-    Jobs that run Python on executors (Arrow UDFs, grouped pandas functions)
-    call this, so they work however the application was launched.
+    The package is zipped in memory, written to the shared work folder and
+    registered with ``addPyFile``, so jobs that run Python on executors
+    (Arrow UDFs, grouped pandas functions) work however the application was
+    launched.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -59,13 +55,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="beatline-pkg-")
-    archive = os.path.join(folder, "beatline.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(package):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
-    sc.addPyFile(archive)
+    target = f"{fresh_dir(spark, 'packages')}/beatline.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = fs.create(path, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)

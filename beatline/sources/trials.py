@@ -120,3 +120,65 @@ def typed_exports(exports: DataFrame) -> DataFrame:
 def raw_export_metric(exports: DataFrame, name: str) -> Column:
     """An export metric as DOUBLE with NaN kept (for comparisons with the logs)."""
     return _parse_double(_col_or_null(exports, name))
+
+
+def read_trial_log_files(spark, root: str, file_name: str = "result.json") -> DataFrame:
+    """Report lines from a tuner's log folders: ``<root>/<experiment>/<trial_dir>/result.json``.
+
+    Each file holds JSON lines; the experiment and trial folder come from the
+    file's path (``_metadata.file_path``), and the declared schema keeps
+    trial ids as text.
+    """
+    body = T.StructType([f for f in REPORT_SCHEMA.fields if f.name not in ("experiment", "trial_dir")])
+    lines = (spark.read.schema(body).option("recursiveFileLookup", "true").option("pathGlobFilter", file_name)
+             .json(root).select("*", "_metadata.file_path"))
+    parts = F.split(F.col("file_path"), "/")
+    n = F.size(parts)
+    return lines.select(
+        F.element_at(parts, n - 2).alias("experiment"), F.element_at(parts, n - 1).alias("trial_dir"),
+        *[c for c in body.fieldNames()]).select(*REPORT_SCHEMA.fieldNames())
+
+
+def read_trial_param_files(spark, root: str, file_name: str = "params.json") -> DataFrame:
+    """Parameter files (one multi-line JSON object per trial folder) as parameter rows."""
+    body = T.StructType([f for f in PARAMS_SCHEMA.fields if f.name not in ("experiment", "trial_dir")])
+    rows = (spark.read.schema(body).option("multiLine", "true").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", file_name).json(root).select("*", "_metadata.file_path"))
+    parts = F.split(F.col("file_path"), "/")
+    n = F.size(parts)
+    return rows.select(F.element_at(parts, n - 1).alias("trial_dir"), F.element_at(parts, n - 2).alias("experiment"),
+                       *body.fieldNames()).select(*PARAMS_SCHEMA.fieldNames())
+
+
+EXPORT_REPORT_COLUMNS = ("loss", "recall", "accuracy", "timestamp", "checkpoint_dir_name", "done", "training_iteration",
+                         "date", "time_this_iter_s", "time_total_s", "pid", "hostname", "node_ip", "time_since_restore",
+                         "iterations_since_restore")
+
+
+def flatten_for_export(df: DataFrame) -> DataFrame:
+    """Report columns as text in export order, then the tag and one ``config_<name>`` column per parameter."""
+    def text(c):
+        if c not in df.columns:
+            return F.lit(None).cast("string").alias(c)
+        col = F.col(c)
+        kind = df.schema[c].dataType
+        if isinstance(kind, T.BooleanType):
+            return F.when(col, F.lit("True")).when(~col, F.lit("False")).alias(c)
+        if isinstance(kind, T.DoubleType):
+            return F.when(F.isnan(col), F.lit("nan")).otherwise(col.cast("string")).alias(c)
+        return col.cast("string").alias(c)
+
+    cfg = [F.col(f"config.{n}").cast("string").alias(f"config_{n}") for n, _ in CONFIG_FIELDS]
+    tag = F.col("experiment_tag") if "experiment_tag" in df.columns else F.lit(None).cast("string")
+    return df.select(*[text(c) for c in EXPORT_REPORT_COLUMNS], tag.alias("experiment_tag"), *cfg)
+
+
+def write_trials(df: DataFrame, path: str) -> None:
+    """Write a flat CSV export with a header; the folder must not exist yet."""
+    flatten_for_export(df).write.mode("errorifexists").option("header", "true").csv(path)
+
+
+def read_export_folder(spark, path: str, export_file: str) -> DataFrame:
+    """A CSV export read back as text columns with its file name, ready for ``typed_exports``."""
+    text = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    return text.withColumn("export_file", F.lit(export_file))
