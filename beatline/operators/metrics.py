@@ -40,19 +40,22 @@ def confusion_cells(df: DataFrame, by: Sequence[str], target: str = "target",
 def dense_confusion(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Fill the confusion matrix of each group over its own class set.
 
-    The class set of a group is small (the labels it saw), so pairing it with
-    itself adds at most K*K rows per group; missing cells count 0.
+    A group's sparse cells number at most K*K (K = labels it saw), so they are
+    gathered into one row per group and the class pairs are expanded from
+    it: the scored rows are read once and no join is needed. Missing cells
+    count 0.
     """
     by = list(by)
-    keys = by or ["_all"]
-    if not by:
-        cells = cells.withColumn("_all", F.lit(0))
-    classes = (cells.select(*keys, F.col("target").alias("cls"))
-               .unionByName(cells.select(*keys, F.col("prediction").alias("cls")))
-               .distinct())
-    pairs = classes.withColumnRenamed("cls", "target").join(classes.withColumnRenamed("cls", "prediction"), keys)
-    return (pairs.join(cells, [*keys, "target", "prediction"], "left")
-            .select(*by, "target", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    grouped = cells.groupBy(*by).agg(F.collect_list(F.struct("target", "prediction", "n")).alias("_cells"))
+    classes = F.array_sort(F.array_distinct(F.concat(F.transform("_cells", lambda c: c["target"]),
+                                                     F.transform("_cells", lambda c: c["prediction"]))))
+    counts = F.map_from_entries(F.transform("_cells", lambda c: F.struct(
+        F.struct(c["target"].alias("t"), c["prediction"].alias("p")).alias("k"), c["n"].alias("v"))))
+    rows = (grouped.select(*by, counts.alias("_counts"), classes.alias("_classes"))
+            .select(*by, "_counts", "_classes", F.explode("_classes").alias("target"))
+            .select(*by, "_counts", "target", F.explode("_classes").alias("prediction")))
+    n = F.element_at(F.col("_counts"), F.struct(F.col("target").alias("t"), F.col("prediction").alias("p")))
+    return rows.select(*by, "target", "prediction", F.coalesce(n, F.lit(0)).cast("bigint").alias("n"))
 
 
 def confusion_counts(df: DataFrame, by: Sequence[str] = ("run_id",), target: str = "target",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from beatline.operators import metrics
 from beatline.operators.balance import class_weights
 from beatline.operators.sampling import assign_batches
-from beatline.sources.beats import DATASETS, clean_beats, read_table, table_path
+from beatline.plans.sampling import valid_keys
+from beatline.sources.beats import DATASETS, read_table
 
 BATCH_SIZE = 32
 
@@ -66,10 +67,13 @@ def run_cross_entropy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_class_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Inverse-frequency class weights of each dataset's training beats, keyed by class count."""
+    """Inverse-frequency class weights of each dataset's training beats, keyed by class count.
+
+    Only ids and labels of valid beats cross the shuffle of the distinct.
+    """
     parts = []
     for ds in DATASETS.values():
-        beats = clean_beats(spark, table_path(root, ds.train), ds.n_classes)
+        beats = valid_keys(spark, root, ds.train, ds.n_classes)
         parts.append(class_weights(beats).select(F.lit(ds.n_classes).alias("n_scores"), "target", "weight"))
     return parts[0].unionByName(parts[1])
 
@@ -98,3 +102,14 @@ def held_out_gap(spark: SparkSession, root: str, size: int = BATCH_SIZE) -> Data
     return whole.join(batch, "run_id", "full").select(
         "run_id", "recall_macro", "batch_mean_recall",
         (F.col("batch_mean_recall") - F.col("recall_macro")).alias("gap"))
+
+
+def run_class_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and class: support, predicted count, true positives, precision, recall and F1.
+
+    A class never predicted has a null precision, a class never true a null recall.
+    """
+    per = metrics.per_class(labelled_rows(spark, root), ["run_id"])
+    return per.select("run_id", "target", F.col("support").cast("bigint").alias("support"),
+                      F.col("predicted").cast("bigint").alias("predicted"), F.col("tp").cast("bigint").alias("tp"),
+                      "precision", "recall", "f1")
