@@ -48,6 +48,7 @@ def _land_in_pieces(src_root: str, table: str, pieces: int, others: list[str]) -
     ("stream_best_so_far", "trial_reports", []),
     ("stream_loss_curve", "run_metrics", ["runs"]),
     ("stream_run_metrics", "run_metrics", ["runs"]),
+    ("stream_validate_beats", "arrhythmia_train", ["arrhythmia_test"]),
 ])
 def test_many_batches_and_restart(spark, odd_root, name, table, others):
     folder = _land_in_pieces(odd_root, table, 4, others)
