@@ -132,6 +132,21 @@ def test_approximate_search_recall(spark):
     assert all(labels[r["neighbour_id"]] == r["target"] and r["neighbour_id"] != r["beat_id"] for r in approx)
 
 
+def test_approximate_search_serves_beats_alone_in_their_cells(spark):
+    # Beat 1 of a rare class lies far from its two class mates, so with one
+    # probe its cell holds no class mate and it falls back to its whole class.
+    beats = _beats(spark, {0: 200}, dims=4, seed=5)
+    rare = spark.createDataFrame([(1, 7, [-40.0] * 4), (2, 7, [40.0] * 4), (3, 7, [41.0] * 4)],
+                                 "beat_id long, target long, signal array<float>")
+    allbeats = beats.unionByName(rare)
+    approx = class_neighbours_approx(allbeats, 2, cell_rows=20, probes=1, block_rows=32).where("target = 7").collect()
+    got = {}
+    for r in sorted(approx, key=lambda r: (r["beat_id"], r["rank"])):
+        got.setdefault(r["beat_id"], []).append(r["neighbour_id"])
+    assert got[1] == [2, 3]
+    assert got[2][0] == 3 and got[3][0] == 2
+
+
 def test_smote_counts_and_geometry(spark):
     beats = _beats(spark, {0: 20, 1: 8, 2: 6})
     out = smote(beats, class_neighbours(beats, 5), 5, seed=1)
