@@ -76,6 +76,17 @@ def prune_trials(spark: SparkSession, root: str, metric: str = "recall", mode: s
     return ops.prune_decisions(report_lines(spark, root), metric, mode, grace, factor, max_t)
 
 
+def prune_trials_min_loss(spark: SparkSession, root: str, grace: int = 1, factor: int = 3,
+                          max_t: int = 5) -> DataFrame:
+    """Successive-halving decisions for sweeps that minimise loss.
+
+    A report is stopped when its loss is above the cutoff, the loss that
+    ``1/factor`` of the earlier reports at the rung beat; the rule is
+    ``prune_trials`` on the negated loss, with the cutoff given in loss units.
+    """
+    return ops.prune_decisions(report_lines(spark, root), "loss", "min", grace, factor, max_t)
+
+
 def merge_trials(spark: SparkSession, root: str) -> DataFrame:
     return ops.merge_exports(read_trials(spark, root))
 
