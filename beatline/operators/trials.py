@@ -230,8 +230,8 @@ def response_surface(points: DataFrame, n: int = 250, levels: int = 20) -> DataF
 
     Points are averaged per (x, y) and gathered into one array (their number
     is the number of distinct settings tried, checked against a bound), and
-    the grid is generated from that single row, so there is no join. Cells are
-    spread over tasks and each averages z_i / d_i^2 over all points, with
+    the grid is generated from that single row, so there is no join. Grid rows
+    are spread over tasks and each cell averages z_i / d_i^2 over all points, with
     axes scaled to [0, 1] by their range; a cell on a point takes its value.
     """
     if n < 2 or levels < 1:
@@ -244,11 +244,13 @@ def response_surface(points: DataFrame, n: int = 250, levels: int = 20) -> DataF
     checked = gathered.withColumn("pts", F.when(F.col("m") <= MAX_SURFACE_POINTS, F.col("pts")).otherwise(
         F.raise_error(F.lit("too many distinct points for a response surface")).cast(gathered.schema["pts"].dataType)))
     step = float(n - 1)
-    grid = checked.where(F.col("m") > 0).select(
-        "pts", "x0", "x1", "y0", "y1", F.explode(F.sequence(F.lit(0), F.lit(n * n - 1))).alias("k"))
+    # Only the n grid rows cross the exchange (each with the bounded point
+    # array); the n cells of a row are generated after it, inside the task.
+    rows = checked.where(F.col("m") > 0).select(
+        "pts", "x0", "x1", "y0", "y1", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("ix"))
     parts = max(1, min(64, n * n // 2000))
-    grid = grid.repartition(parts, "k").select(
-        "pts", "x0", "x1", "y0", "y1", (F.col("k") / n).cast("int").alias("ix"), (F.col("k") % n).cast("int").alias("iy"))
+    grid = rows.repartition(parts, "ix").select(
+        "pts", "x0", "x1", "y0", "y1", "ix", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("iy"))
     grid = grid.withColumn("x", F.col("x0") + (F.col("x1") - F.col("x0")) * F.col("ix") / step) \
         .withColumn("y", F.col("y0") + (F.col("y1") - F.col("y0")) * F.col("iy") / step)
     xr = F.col("x1") - F.col("x0")
