@@ -62,3 +62,7 @@ def confusion_report(spark: SparkSession, root: str, name: str = "arrhythmia") -
     counts = metrics.confusion_counts(scored, ["model_id"])
     return metrics.confusion_shares(counts, ["model_id"]).select("model_id", "target", "prediction", "n", "share")
 
+
+def confusion_report_ptb(spark: SparkSession, root: str) -> DataFrame:
+    """The confusion report of the stored binary heads on the binary (normal / abnormal) test beats."""
+    return confusion_report(spark, root, "ptb")
