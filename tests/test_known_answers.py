@@ -147,6 +147,25 @@ def test_approximate_search_serves_beats_alone_in_their_cells(spark):
     assert got[2][0] == 3 and got[3][0] == 2
 
 
+def test_approximate_search_gives_every_beat_a_full_neighbour_list(spark):
+    # Small cells and one probe leave many beats of the rarer classes with
+    # fewer than k class mates in their cell; those search their whole class.
+    beats = _beats(spark, {0: 200, 1: 12, 2: 4}, dims=4, seed=9)
+    k = 5
+    approx = class_neighbours_approx(beats, k, cell_rows=10, probes=1, block_rows=32).collect()
+    sizes = {0: 200, 1: 12, 2: 4}
+    labels = {r["beat_id"]: r["target"] for r in beats.collect()}
+    got = {}
+    for r in sorted(approx, key=lambda r: (r["beat_id"], r["rank"])):
+        got.setdefault(r["beat_id"], []).append(r["neighbour_id"])
+    assert set(got) == set(labels)
+    assert all(len(v) == min(k, sizes[labels[b]] - 1) for b, v in got.items())
+    assert all(len(set(v)) == len(v) for v in got.values())
+    exact = _brute_force(beats, k)
+    # Classes too small to fill a cell's candidates come out exact.
+    assert all(got[b] == exact[b] for b in got if labels[b] == 2)
+
+
 def test_smote_counts_and_geometry(spark):
     beats = _beats(spark, {0: 20, 1: 8, 2: 6})
     out = smote(beats, class_neighbours(beats, 5), 5, seed=1)
