@@ -12,6 +12,7 @@ from beatline.operators.balance import class_weights
 from beatline.operators.neighbours import blocked_neighbours, class_neighbours, class_neighbours_approx
 from beatline.operators.oversampling import TooFewBeats, smote
 from beatline.operators.trials import prune_decisions
+from beatline.plans import balancing
 
 TARGETS = [0, 0, 0, 0, 0, 1, 1, 2]
 PREDICTIONS = [0, 0, 0, 0, 1, 1, 3, 1]
@@ -208,3 +209,22 @@ def test_pruning_flags(spark):
                                      "recall double, loss double, accuracy double")
     got = {r["trial_id"]: r["stopped"] for r in prune_decisions(df, factor=3, max_t=5).collect()}
     assert [got[f"t{i:02d}"] for i in range(10)] == stopped
+
+
+def test_prepared_set_with_approximate_neighbours_keeps_counts(spark, root):
+    exact = balancing.prepare_training_set(spark, root)
+    approx = balancing.prepare_training_set(spark, root, approximate=True)
+
+    def counts(df):
+        return sorted(tuple(r) for r in df.groupBy("split", "target", "is_synthetic").count().collect())
+
+    assert counts(approx) == counts(exact)
+    assert approx.select("beat_id").distinct().count() == approx.count()
+    # Synthetic beats lie on a segment between two beats of their class, so
+    # none of them leaves the range its class spans at any sample.
+    real = approx.where(~F.col("is_synthetic") & (F.col("split") == "train"))
+    bounds = real.select("target", F.posexplode("signal").alias("i", "v")).groupBy("target", "i").agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"))
+    syn = approx.where("is_synthetic").select("target", F.posexplode("signal").alias("i", "v"))
+    outside = syn.join(bounds, ["target", "i"]).where((F.col("v") < F.col("lo") - 1e-6) | (F.col("v") > F.col("hi") + 1e-6))
+    assert outside.count() == 0
