@@ -9,7 +9,7 @@ from beatline.functions.columns import exact_label
 from beatline.operators import metrics
 from beatline.operators.balance import class_counts, class_shares
 from beatline.operators.scoring import linear_heads, score_linear
-from beatline.sources.beats import SAMPLES, assemble_signal, dataset, read_table, valid_beats
+from beatline.sources.beats import SAMPLES, assemble_signal, clean_beats, dataset, read_table, table_path, valid_beats
 
 
 def explore_dataset(spark: SparkSession, root: str, name: str = "arrhythmia") -> DataFrame:
@@ -66,3 +66,27 @@ def confusion_report(spark: SparkSession, root: str, name: str = "arrhythmia") -
 def confusion_report_ptb(spark: SparkSession, root: str) -> DataFrame:
     """The confusion report of the stored binary heads on the binary (normal / abnormal) test beats."""
     return confusion_report(spark, root, "ptb")
+
+
+def class_signal_profile(spark: SparkSession, root: str, name: str = "arrhythmia") -> DataFrame:
+    """Each class's average beat: per split, class and sample position, the beat
+    count and the mean, sample standard deviation, minimum and maximum amplitude
+    over the valid distinct beats.
+
+    Signals are unfolded into (position, amplitude) points inside each task
+    and aggregated by (split, class, position) with a narrow, code-generated
+    partial aggregate, so a task sends at most splits x classes x 187 partial
+    rows over the network; a class holding most of the beats costs no more
+    shuffle than a rare one. (One wide aggregate over 187 x 4 columns measured
+    three times slower: that many fields turn code generation off.)
+    """
+    ds = dataset(name)
+    parts = [clean_beats(spark, table_path(root, table), ds.n_classes).select(F.lit(split).alias("split"), "target", "signal")
+             for split, table in (("train", ds.train), ("test", ds.test))]
+    beats = parts[0].unionByName(parts[1])
+    points = beats.select("split", "target", F.posexplode("signal").alias("position", "v"))
+    v = F.col("v").cast("double")
+    return points.groupBy("split", "target", "position").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max")).select(
+        "split", "target", "position", "n", "mean", "std", "min", "max")
