@@ -228,14 +228,19 @@ MAX_SURFACE_POINTS = 200_000
 def response_surface(points: DataFrame, n: int = 250, levels: int = 20) -> DataFrame:
     """Inverse-distance-weighted surface on an n x n grid, banded into levels.
 
-    Points are averaged per (x, y) and gathered into one array (their number
-    is the number of distinct settings tried, checked against a bound), and
-    the grid is generated from that single row, so there is no join. Grid rows
-    are spread over tasks and each cell averages z_i / d_i^2 over all points, with
-    axes scaled to [0, 1] by their range; a cell on a point takes its value.
+    Points are averaged per (x, y) and gathered into one row (their number is
+    the number of distinct settings tried, checked against a bound). The n
+    grid rows come from a range spread over tasks, and that one bounded row is
+    broadcast to them, so neither the points nor the grid cross a shuffle; the
+    n cells of a grid row are generated inside its task. Each cell averages
+    z_i / d_i^2 over all points, with axes scaled to [0, 1] by their range; a
+    cell on a point takes its value. The surface is checkpointed to the shared
+    folder so the weighting runs once, then banded by its global range, which
+    comes from a partial (map-side) min/max rather than a one-task window.
     """
     if n < 2 or levels < 1:
         raise ValueError("need n >= 2 and levels >= 1")
+    spark = points.sparkSession
     pts = averaged_points(points)
     gathered = pts.agg(
         F.collect_list(F.struct("x", "y", "z")).alias("pts"),
@@ -243,13 +248,11 @@ def response_surface(points: DataFrame, n: int = 250, levels: int = 20) -> DataF
         F.count(F.lit(1)).alias("m"))
     checked = gathered.withColumn("pts", F.when(F.col("m") <= MAX_SURFACE_POINTS, F.col("pts")).otherwise(
         F.raise_error(F.lit("too many distinct points for a response surface")).cast(gathered.schema["pts"].dataType)))
+    one = checked.where(F.col("m") > 0).select(F.lit(0).alias("_k"), "pts", "x0", "x1", "y0", "y1")
     step = float(n - 1)
-    # Only the n grid rows cross the exchange (each with the bounded point
-    # array); the n cells of a row are generated after it, inside the task.
-    rows = checked.where(F.col("m") > 0).select(
-        "pts", "x0", "x1", "y0", "y1", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("ix"))
     parts = max(1, min(64, n * n // 2000))
-    grid = rows.repartition(parts, "ix").select(
+    rows = spark.range(0, n, 1, parts).select(F.col("id").cast("int").alias("ix"), F.lit(0).alias("_k"))
+    grid = rows.join(F.broadcast(one), "_k").select(
         "pts", "x0", "x1", "y0", "y1", "ix", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("iy"))
     grid = grid.withColumn("x", F.col("x0") + (F.col("x1") - F.col("x0")) * F.col("ix") / step) \
         .withColumn("y", F.col("y0") + (F.col("y1") - F.col("y0")) * F.col("iy") / step)
@@ -268,8 +271,10 @@ def response_surface(points: DataFrame, n: int = 250, levels: int = 20) -> DataF
         F.coalesce(acc["hit"], F.when(d2(p) == 0, p["z"])).alias("hit")))
     surf = grid.withColumn("f", folded).select(
         "ix", "iy", "x", "y", F.coalesce(F.col("f.hit"), F.col("f.num") / F.col("f.den")).alias("z"))
-    whole = Window.partitionBy()
-    lo, hi = F.min("z").over(whole), F.max("z").over(whole)
+    surf = surf.checkpoint(eager=True)
+    bounds = surf.agg(F.min("z").alias("lo"), F.max("z").alias("hi")).withColumn("_k", F.lit(0))
+    lo, hi = F.col("lo"), F.col("hi")
     band = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.lit(levels), F.lit(1) + F.floor(F.lit(levels) * (F.col("z") - lo) / (hi - lo)).cast("int")))
-    return surf.select("ix", "iy", "x", "y", "z", band.cast("int").alias("band"))
+    banded = surf.withColumn("_k", F.lit(0)).join(F.broadcast(bounds), "_k")
+    return banded.select("ix", "iy", "x", "y", "z", band.cast("int").alias("band"))
