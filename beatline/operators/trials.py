@@ -256,21 +256,21 @@ def response_surface(points: DataFrame, n: int = 250, levels: int = 20) -> DataF
         "pts", "x0", "x1", "y0", "y1", "ix", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("iy"))
     grid = grid.withColumn("x", F.col("x0") + (F.col("x1") - F.col("x0")) * F.col("ix") / step) \
         .withColumn("y", F.col("y0") + (F.col("y1") - F.col("y0")) * F.col("iy") / step)
+    # One row per (cell, point) is streamed through generated code and folded
+    # by a partial aggregate in the same task, so only one partial row per
+    # cell reaches the shuffle.
+    pairs = grid.select("ix", "iy", "x", "y", "x0", "x1", "y0", "y1", F.explode("pts").alias("p"))
     xr = F.col("x1") - F.col("x0")
     yr = F.col("y1") - F.col("y0")
-
-    def d2(p):
-        dx = F.when(xr > 0, (p["x"] - F.col("x")) / xr).otherwise(F.lit(0.0))
-        dy = F.when(yr > 0, (p["y"] - F.col("y")) / yr).otherwise(F.lit(0.0))
-        return dx * dx + dy * dy
-
-    acc0 = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"), F.lit(None).cast("double").alias("hit"))
-    folded = F.aggregate(F.col("pts"), acc0, lambda acc, p: F.struct(
-        (acc["num"] + F.when(d2(p) > 0, p["z"] / d2(p)).otherwise(0.0)).alias("num"),
-        (acc["den"] + F.when(d2(p) > 0, 1.0 / d2(p)).otherwise(0.0)).alias("den"),
-        F.coalesce(acc["hit"], F.when(d2(p) == 0, p["z"])).alias("hit")))
-    surf = grid.withColumn("f", folded).select(
-        "ix", "iy", "x", "y", F.coalesce(F.col("f.hit"), F.col("f.num") / F.col("f.den")).alias("z"))
+    dx = F.when(xr > 0, (F.col("p.x") - F.col("x")) / xr).otherwise(F.lit(0.0))
+    dy = F.when(yr > 0, (F.col("p.y") - F.col("y")) / yr).otherwise(F.lit(0.0))
+    dists = pairs.select("ix", "iy", "x", "y", (dx * dx + dy * dy).alias("d"), F.col("p.z").alias("z"))
+    # Points are distinct in (x, y), so at most one sits on a cell.
+    surf = dists.groupBy("ix", "iy", "x", "y").agg(
+        F.sum(F.when(F.col("d") > 0, F.col("z") / F.col("d"))).alias("num"),
+        F.sum(F.when(F.col("d") > 0, 1.0 / F.col("d"))).alias("den"),
+        F.max(F.when(F.col("d") == 0, F.col("z"))).alias("hit"))
+    surf = surf.select("ix", "iy", "x", "y", F.coalesce(F.col("hit"), F.col("num") / F.col("den")).alias("z"))
     surf = surf.checkpoint(eager=True)
     bounds = surf.agg(F.min("z").alias("lo"), F.max("z").alias("hi")).withColumn("_k", F.lit(0))
     lo, hi = F.col("lo"), F.col("hi")
