@@ -231,10 +231,11 @@ def response_surface(points: DataFrame, n: int = 250, levels: int = 20) -> DataF
     Points are averaged per (x, y) and gathered into one row (their number is
     the number of distinct settings tried, checked against a bound). The n
     grid rows come from a range spread over tasks, and that one bounded row is
-    broadcast to them, so neither the points nor the grid cross a shuffle; the
-    n cells of a grid row are generated inside its task. Each cell averages
-    z_i / d_i^2 over all points, with axes scaled to [0, 1] by their range; a
-    cell on a point takes its value. The surface is checkpointed to the shared
+    broadcast to them, so the points never cross a shuffle; the n cells of a
+    grid row and their pairs with the points are generated inside its task and
+    folded there, so only one partial row per cell is shuffled. Each cell
+    averages z_i / d_i^2 over all points, with axes scaled to [0, 1] by their
+    range; a cell on a point takes its value. The surface is checkpointed to the shared
     folder so the weighting runs once, then banded by its global range, which
     comes from a partial (map-side) min/max rather than a one-task window.
     """
