@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatline.operators import networks as nn
 from beatline.operators.scoring import linear_heads, load_tensors
 from beatline.operators.signals import pad_signal
+from beatline.session import spread_for_python
 from beatline.sources.beats import clean_beats, dataset, read_table, table_path
 
 SEED = 7
@@ -44,7 +45,7 @@ GRU_VARIANTS = {
 
 def test_beats(spark: SparkSession, root: str, name: str = "arrhythmia") -> DataFrame:
     ds = dataset(name)
-    beats = clean_beats(spark, table_path(root, ds.test), ds.n_classes)
+    beats = spread_for_python(clean_beats(spark, table_path(root, ds.test), ds.n_classes), "beat_id")
     return beats.select("beat_id", pad_signal(F.col("signal")).alias("signal"))
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -73,3 +74,25 @@ def ship_package(spark: SparkSession) -> None:
         stream.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over a fixed number of partitions before Python scoring.
+
+    Deduplicated beats are a small shuffle, so adaptive execution would merge
+    them into very few partitions and run the Arrow UDF after them in one or
+    two tasks. A partition count given explicitly is kept, so the scoring
+    spreads over at least every core (or every shuffle partition, whichever
+    is more). ``key`` is unique after the distinct, so no partition is hot.
+    The rows are spread on a hash of the key, not the key itself: a
+    repartition on the key the distinct already hashed by would be dropped
+    as redundant, leaving the merged partitions in place.
+    """
+    conf = spark_conf_int(df.sparkSession, "spark.sql.shuffle.partitions", 200)
+    n = max(conf, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, F.xxhash64(key))
+
+
+def spark_conf_int(spark: SparkSession, name: str, default: int) -> int:
+    value = spark.conf.get(name, None)
+    return int(value) if value else default
