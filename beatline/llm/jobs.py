@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import archives, exact_copies, mixing, near_lines
+from beatline.llm import archives, exact_copies, fingerprints, languages, mixing, near_lines
+from beatline.llm.byte_pairs import Tokenizer
 from beatline.llm.text import stored
 
 
+def default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -43,8 +49,16 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return cleaned.select("doc_id", "text", "lines.*")
 
 
-def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+def encoded_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document, and the text they decode to, as digests.
+
+    ``ranks`` is the vocabulary's rank file; by default ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    coder = Tokenizer(docs, ranks or default_ranks())
+    return coder.decode(coder.encode(docs)).select(
+        "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +66,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """The language of every document, by a model that has seen three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", languages.held_out())
+    model = languages.learn_languages(docs.where(~F.col("held_out")))
+    return languages.identify_languages(docs, model).select("doc_id", "held_out", "language.*")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +77,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Fingerprints of all documents, compared with those of an edited text and of the next document."""
+    return fingerprints.compare_with_successors(_table(spark, folder, "documents"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

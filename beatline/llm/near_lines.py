@@ -73,6 +73,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", nea
 
     lost = (distinct.join(near, "digest", "left").where((F.col("times") > 1) | F.col("near"))
             .select("digest", "first", F.coalesce("near", F.lit(False)).alias("near")))
+    # Read back from files, both sides of this join are plain shuffles, and a very common line can be split.
+    lost = stored(lost, "repeated_lines")
     return (seen.select("at", "digest").join(lost, "digest")
             .where(F.col("near") | (F.col("at") > F.col("first")))
             .select("at", (F.col("near") & (F.col("at") == F.col("first"))).alias("near")))
