@@ -11,6 +11,7 @@ Token ids are packed as little-endian unsigned 32-bit integers in a binary colum
 from __future__ import annotations
 
 import base64
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -33,9 +34,11 @@ _ASCII = re.compile(rf"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^{_SPAC
 _UNICODE = regex.compile(PATTERN)
 
 _TEXT_AT_ONCE = 4 << 20
-_PIECES_AT_ONCE = 50_000
-_PIECES_KEPT = 400_000
-_TOKENS_AT_ONCE = 2_000_000
+_PIECES_AT_ONCE = 20_000
+_PIECES_KEPT = 1_000_000
+_TOKENS_AT_ONCE = 500_000
+#: Every round of the query reads a piece whole, so longer ones would take quadratic time.
+_LONG_PIECE = 2_000
 
 ENCODE = """
 WITH RECURSIVE contracted(round, piece, position, token) AS (
@@ -83,7 +86,7 @@ class Coder:
         self.pieces: dict[str, bytes] = {}
         pairs = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         # Bytes are kept as the characters with the same numbers, so that text functions apply to them.
         self._load("merges", dict(zip(("head", "tail", "merged"), np.array(pairs, np.int32).reshape(-1, 3).T)))
         self._load("vocabulary", {"token": np.array(list(ranks.values()), np.int32),
@@ -105,10 +108,12 @@ class Coder:
         rest = []
         for piece in pieces:
             rank = self.ranks.get(data := piece.encode("utf-8", "replace"))
-            if rank is None:
-                rest.append((piece, data))
-            else:
+            if rank is not None:
                 self.pieces[piece] = rank.to_bytes(4, "little")
+            elif len(data) > _LONG_PIECE:
+                self.pieces[piece] = np.array(self._contract(data), "<u4").tobytes()
+            else:
+                rest.append((piece, data))
         for i in range(0, len(rest), _PIECES_AT_ONCE):
             part = rest[i:i + _PIECES_AT_ONCE]
             sizes = np.array([len(data) for _, data in part])
@@ -122,6 +127,24 @@ class Coder:
             for (piece, _), a, b in zip(part, ends[:-1].tolist(), ends[1:].tolist()):
                 self.pieces[piece] = packed[a:b]
 
+    def _contract(self, data: bytes) -> list[int]:
+        """The tokens of one very long piece: the same contractions, with the pairs in a heap."""
+        ends = list(range(1, len(data) + 1))  # where the token that starts here ends; 0 once it is absorbed
+        starts = [0, *range(len(data))]  # where the token that ends here starts
+        pairs = [(rank, i, i + 2) for i in range(len(data) - 1) if (rank := self.ranks.get(data[i:i + 2])) is not None]
+        heapq.heapify(pairs)
+        while pairs:
+            _, start, end = heapq.heappop(pairs)
+            middle = ends[start]
+            if not middle or middle >= end or ends[middle] != end:
+                continue  # one of the two tokens has changed since
+            ends[start], ends[middle], starts[end] = end, 0, start
+            if end < len(data) and (rank := self.ranks.get(data[start:ends[end]])) is not None:
+                heapq.heappush(pairs, (rank, start, ends[end]))
+            if start and (rank := self.ranks.get(data[starts[start]:end])) is not None:
+                heapq.heappush(pairs, (rank, starts[start], end))
+        return [self.ranks[data[i:end]] for i, end in enumerate(ends) if end]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         done, at = [], 0
@@ -181,12 +204,22 @@ class Tokenizer:
             for batch in ids:
                 yield pd.Series(_coder(name, sent.value).decode(batch.tolist()), dtype=object)
 
+        def encode_and_decode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for batch in texts:
+                ids = _coder(name, sent.value).encode(batch.tolist())
+                yield pd.DataFrame({"token_ids": ids, "decoded": _coder(name, sent.value).decode(ids)}, dtype=object)
+
         self._encode, self._decode = F.pandas_udf(encode, "binary"), F.pandas_udf(decode, "binary")
+        self._both = F.pandas_udf(encode_and_decode, "token_ids binary, decoded binary")
 
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """``docs`` with the packed ``token_ids`` of every whole text; null and empty texts have none."""
         return docs.withColumn("token_ids", self._encode(content(F.col(text))))
 
     def decode(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with the ``decoded`` bytes of ``token_ids``."""
+        """``docs`` with the ``decoded`` bytes of ``token_ids``; null counts as no ids."""
         return docs.withColumn("decoded", self._decode(F.coalesce("token_ids", F.lit(b""))))
+
+    def encode_and_decode(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``docs`` with a struct ``tokens`` of both, made by one Python worker instead of two."""
+        return docs.withColumn("tokens", self._both(content(F.col(text))))

@@ -55,8 +55,8 @@ def encoded_documents(spark: SparkSession, folder: str, ranks: str | None = None
     ``ranks`` is the vocabulary's rank file; by default ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    coder = Tokenizer(docs, ranks or default_ranks())
-    return coder.decode(coder.encode(docs)).select(
+    coded = Tokenizer(docs, ranks or default_ranks()).encode_and_decode(docs).select("doc_id", "tokens.*")
+    return coded.select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
