@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +31,15 @@ _WORDS = re.compile(WORD)
 
 
 @functools.cache
-def _gamma_levels() -> np.ndarray:
-    """Quantiles of the gamma distribution with shape 2 at the middles of 65,536 equal steps."""
+def _levels() -> tuple[np.ndarray, np.ndarray]:
+    """Quantiles at the middles of 65,536 equal steps: the exponential law, and the logarithm of the gamma law of shape 2."""
     chance = (np.arange(_STEPS) + 0.5) / _STEPS
     low, high = np.zeros(_STEPS), np.full(_STEPS, 40.0)
     for _ in range(60):
         middle = (low + high) / 2
         below = 1 - np.exp(-middle) * (1 + middle) < chance
         low, high = np.where(below, middle, low), np.where(below, high, middle)
-    return ((low + high) / 2).astype(np.float32)
-
-
-@functools.cache
-def _log_gamma_levels() -> np.ndarray:
-    return np.log(_gamma_levels())
+    return (-np.log1p(-chance)).astype(np.float32), np.log((low + high) / 2).astype(np.float32)
 
 
 @functools.cache
@@ -60,25 +56,57 @@ def _mixed(hashes: np.ndarray, samples: int) -> np.ndarray:
     return x
 
 
-def fingerprint(words: dict[int, int], samples: int = SAMPLES) -> np.ndarray:
-    """The samples of a text with these word hashes and counts; all zero for a text without words."""
-    best, mark = np.full(samples, np.inf, np.float32), np.zeros(samples, np.uint16)
-    every = np.fromiter(words.keys(), np.uint64, len(words))
-    weight = np.log(np.fromiter(words.values(), np.float32, len(words)))
-    for start in range(0, len(every), _WORDS_AT_ONCE):
-        bits = _mixed(every[start:start + _WORDS_AT_ONCE], samples)
-        parts = bits.view(np.uint16).reshape(*bits.shape, 4)
-        step = _gamma_levels()[parts[..., 0]]
-        shift = (parts[..., 2].astype(np.float32) + np.float32(0.5)) / np.float32(_STEPS)
-        level = np.floor(weight[start:start + _WORDS_AT_ONCE, None] / step + shift)
-        score = _log_gamma_levels()[parts[..., 1]] - step * (level - shift) - step
-        winner = score.argmin(0)
-        at = (winner, np.arange(samples))
-        better = score[at] < best
-        best = np.where(better, score[at], best)
-        drawn = (parts[..., 3][at] ^ (level[at].astype(np.int64) * 40503).astype(np.uint16)) | np.uint16(1)
-        mark = np.where(better, drawn, mark)
-    return mark
+class Draws:
+    """The draws of a text's weighted words, kept so that texts that share words need not draw again.
+
+    ``entries`` maps (word, count) to a row of ``scores`` and ``marks``; each place of the
+    fingerprint takes the mark with the least score of its column.
+    """
+
+    def __init__(self, counts: dict[str, int], samples: int, *known: Draws):
+        self.entries: dict[tuple[str, int], int] = {}
+        best = [(np.full(samples, np.inf, np.float32), np.zeros(samples, np.uint16))]
+        left = list(counts.items())
+        for other in known:
+            rows = [other.entries.get(entry, -1) for entry in left]
+            at = [row for row in rows if row >= 0]
+            if at:
+                best.append(_least(other.scores[at], other.marks[at]))
+                left = [entry for entry, row in zip(left, rows) if row < 0]
+        for start in range(0, len(left), _WORDS_AT_ONCE):
+            part = left[start:start + _WORDS_AT_ONCE]
+            scores, marks = _draw(part, samples)
+            best.append(_least(scores, marks))
+            if not start:  # longer texts draw the rest again where they need it, which bounds memory
+                self.entries, self.scores, self.marks = dict(zip(part, range(len(part)))), scores, marks
+        self.fingerprint = _least(np.stack([s for s, _ in best]), np.stack([m for _, m in best]))[1]
+        if counts:
+            self.fingerprint |= np.uint16(1)  # all zero is left to texts without words
+
+
+def _least(scores: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = (scores.argmin(0), np.arange(scores.shape[1]))
+    return scores[at], marks[at]
+
+
+def _draw(entries: list[tuple[str, int]], samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and marks of each entry at each place.
+
+    Two exponential numbers give the gamma step between levels (their sum) and its uniform shift (their
+    ratio); a word that occurs once needs the first alone.
+    """
+    bits = _mixed(np.array([xxhash.xxh3_64_intdigest(word) for word, _ in entries], np.uint64), samples)
+    parts = bits.view(np.uint16).reshape(*bits.shape, 4)
+    exponential, log_gamma = _levels()
+    first, marks = exponential.take(parts[..., 0]), parts[..., 3]
+    scores = log_gamma.take(parts[..., 1]) - first
+    counts = np.array([n for _, n in entries], np.float32)
+    more = np.flatnonzero(counts > 1)
+    step = first[more] + exponential.take(parts[more, :, 2])
+    level = np.floor(np.log(counts[more, None]) / step + 1 - first[more] / step)
+    scores[more] -= step * level
+    marks[more] ^= (level.astype(np.int64) * 40503).astype(np.uint16)
+    return scores, marks
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -86,14 +114,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-@functools.lru_cache(1 << 18)
-def _word_hash(word: str) -> int:
-    return int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little")
-
-
-def text_fingerprint(text: str, samples: int = SAMPLES) -> np.ndarray:
-    counts = Counter(_WORDS.findall(text))
-    return fingerprint({_word_hash(w): n for w, n in counts.items()}, samples)
+def draw_text(text: str, samples: int = SAMPLES, *known: Draws) -> Draws:
+    """The draws and the fingerprint of a whole text; without words the fingerprint is all zero."""
+    return Draws(Counter(_WORDS.findall(text)), samples, *known)
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -102,7 +125,7 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", samples: int = SA
 
     @F.pandas_udf("string")
     def printed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: text_fingerprint(t, samples).tobytes().hex())
+        return texts.map(lambda t: draw_text(t, samples).fingerprint.tobytes().hex())
 
     return docs.withColumn("fingerprint", printed(content(F.col(text))))
 
@@ -113,15 +136,16 @@ def _follow(batches: Iterator[pd.DataFrame], samples: int) -> Iterator[pd.DataFr
     for batch in batches:
         rows = []
         for at, closing, key, text in zip(batch["range"], batch["closing"], batch["id"], batch["text"]):
-            mark = text_fingerprint(text, samples)
+            drawn = draw_text(text, samples)
             if before is not None and before[0] == at:
-                _, old_key, old, old_mark = before
+                _, old_key, old, old_drawn = before
                 cut = len(old) // 2
                 edited = old[:len(old) - cut] + text[:cut]
-                new = text_fingerprint(edited, samples)
+                new = draw_text(edited, samples, old_drawn, drawn).fingerprint
+                old_mark = old_drawn.fingerprint
                 rows.append((old_key, len(old), hashlib.sha256(edited.encode()).hexdigest(), old_mark.tobytes().hex(),
-                             new.tobytes().hex(), likeness(old_mark, new), likeness(old_mark, mark)))
-            before = None if closing else (at, key, text, mark)
+                             new.tobytes().hex(), likeness(old_mark, new), likeness(old_mark, drawn.fingerprint)))
+            before = None if closing else (at, key, text, drawn)
         ids, *others = zip(*rows) if rows else [()] * 7
         yield pd.DataFrame({"id": pd.array(ids, batch["id"].dtype), "n_chars": others[0], "edited_sha256": others[1],
                             "fingerprint": others[2], "edited_fingerprint": others[3], "near_edited": others[4],
