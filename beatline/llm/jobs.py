@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import archives, exact_copies, fingerprints, languages, mixing, near_lines
+from beatline.llm import archives, exact_copies, fingerprints, languages, mixing, near_lines, set_join
 from beatline.llm.byte_pairs import Tokenizer
 from beatline.llm.text import stored
 
@@ -62,7 +62,8 @@ def encoded_documents(spark: SparkSession, folder: str, ranks: str | None = None
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Components of documents that share at least 90 % of their three-word runs."""
+    return set_join.similar_documents(_table(spark, folder, "documents"), n=3, percent=90)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
