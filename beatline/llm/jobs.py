@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import archives, exact_copies, fingerprints, languages, mixing, near_lines, set_join
+from beatline.llm import archives, exact_copies, fingerprints, languages, licenses, mixing, near_lines, repeated_spans, set_join
 from beatline.llm.byte_pairs import Tokenizer
 from beatline.llm.text import stored
 
@@ -74,7 +74,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without the passages of 50 bytes that an earlier one has."""
+    left = repeated_spans.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,4 +86,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Licence notices in every document."""
+    return licenses.scan_licenses(_table(spark, folder, "documents")).select("doc_id", "source", "licenses")
