@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatline.llm.text import content, lower_ascii, stored
+from beatline.llm.text import content, lower_ascii, packed, stored, unpacked
 
 
 def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = 16) -> DataFrame:
@@ -54,6 +54,6 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", salts:
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = 16) -> DataFrame:
     """The documents that stay, with all their columns."""
     groups = stored(copy_groups(docs, key, text, salts).where("group_size > 1"), "copy_groups")
-    digest = F.sha2(lower_ascii(content(F.col(text))), 256)
-    lost = groups.select(F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep"))
-    return docs.join(lost, (digest == F.col("_digest")) & ~F.col(key).eqNullSafe(F.col("_keep")), "left_anti")
+    rows = packed(docs, id=F.col(key), digest=F.sha2(lower_ascii(content(F.col(text))), 256))
+    lost = (F.col("digest") == F.col("text_sha256")) & ~F.col("id").eqNullSafe(F.col("keep_id"))
+    return unpacked(rows.join(groups, lost, "left_anti"), docs)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from beatline.llm.text import WORD, content, stored, unit_draw
+from beatline.llm.text import WORD, content, packed, stored, unit_draw, unpacked
 
 
 def word_count(text: Column) -> Column:
@@ -138,13 +138,13 @@ def mix_copies(docs: DataFrame, size: Column, key: str = "doc_id", source: str =
     mixed = rated.join(taken, same, "left").select(
         F.col("source").alias("_source"), F.col("id").alias("_id"), F.col("size").alias("_size"),
         F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
-    return docs.join(mixed, F.col(source).eqNullSafe(F.col("_source")) & F.col(key).eqNullSafe(F.col("_id"))
-                     & (size == F.col("_size"))).drop("_source", "_id", "_size")
+    rows = packed(docs, source=F.col(source), id=F.col(key), size=size)
+    same = (F.col("source").eqNullSafe(F.col("_source")) & F.col("id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size")))
+    return unpacked(rows.join(mixed, same), docs, mix=F.col("mix"))
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
                   weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 7) -> DataFrame:
     """The documents of the mix, each as many times as it is taken, with the columns of ``docs``."""
     mixed = mix_copies(docs, word_count(F.col(text)), key, source, weights, most, seed)
-    times = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))
-    return mixed.where("mix.copies > 0").select(*docs.columns, times.alias("_time")).select(*docs.columns)
+    return mixed.where("mix.copies > 0").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).select(*docs.columns)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatline.llm.text import broadcast_if_small, content, stored
+from beatline.llm.text import broadcast_if_small, content, packed, stored, unpacked
 
 
 def _half_keys(line: Column) -> Column:
@@ -92,13 +92,12 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     found = repeated_lines(docs, key, text, near_from)
     gone = (found.groupBy(F.col("at.id").alias("_id"), F.col("at.whole").alias("_whole"))
             .agg(F.collect_set("at.number").alias("_gone"), F.count(F.when(F.col("near"), 1)).alias("_near")))
-    same = F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_whole"))
-    joined = docs.join(gone, same, "left")
-    lines = F.split(F.col(text), "\n")
+    rows = packed(docs, id=F.col(key), text=F.col(text), whole=F.xxhash64(F.col(text)))
+    joined = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("whole") == F.col("_whole")), "left")
+    lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_gone", i)), "\n")
     counts = F.struct(F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
                       F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"),
                       F.coalesce("_near", F.lit(0)).alias("n_near"))
-    others = [F.col(c) for c in docs.columns if c != text]
-    cleaned = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)
-    return joined.select(*others, cleaned.alias(text), counts.alias("lines")).select(*docs.columns, "lines")
+    cleaned = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
+    return unpacked(joined, docs, **{text: cleaned, "lines": counts})

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.components import connected_components
-from beatline.llm.text import WORD, broadcast_if_small, content, stored
+from beatline.llm.text import WORD, broadcast_if_small, content, packed, stored, unpacked
 from beatline.session import ship_package
 
 _WORDS = re.compile(WORD)
@@ -90,9 +90,16 @@ def part_keys(runs: np.ndarray, bands: Bands) -> np.ndarray:
     return np.unique(np.concatenate(found)).view(np.int64)
 
 
+def _few(batches: Iterator[pd.DataFrame], rows: int = 250) -> Iterator[pd.DataFrame]:
+    """The same rows in small frames, so that a worker never holds the n-grams of a whole batch."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def _describe(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator[pd.DataFrame]:
     bands = Bands(percent)
-    for batch in batches:
+    for batch in _few(batches):
         sets = [shingles(t, n) for t in batch["text"]]
         yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets],
                             "content": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
@@ -100,7 +107,7 @@ def _describe(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator
 
 
 def _bitmaps(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _few(batches):
         yield pd.DataFrame({"id": batch["id"], "runs": [shingles(t, n).tobytes() for t in batch["text"]]})
 
 
@@ -211,5 +218,5 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Rows without a key, and rows that share the key that stays, all stay.
     """
     lost = (similar_documents(docs, key, text, n, percent).where(F.col(key) != F.col("component_id"))
-            .select(F.col(key).alias("_lost")).distinct())
-    return docs.join(lost, F.col(key) == F.col("_lost"), "left_anti")
+            .select(F.col(key).alias("lost")).distinct())
+    return unpacked(packed(docs, id=F.col(key)).join(lost, F.col("id") == F.col("lost"), "left_anti"), docs)

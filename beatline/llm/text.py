@@ -33,6 +33,17 @@ def unit_draw(*keys: Column | str | int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(2**53))
 
 
+def packed(docs: DataFrame, **columns: Column) -> DataFrame:
+    """Whole rows in a column ``row``, and the given columns: a join then meets no other names of ``docs``."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *[c.alias(n) for n, c in columns.items()])
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
+    """The columns of ``docs`` again, with the results at their end or in place of columns with their names."""
+    fields = [results.pop(c).alias(c) if c in results else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return rows.select(*fields, *[c.alias(n) for n, c in results.items()])
+
+
 #: Narrow rows that may be sent to every task.
 BROADCAST_ROWS = 500_000
 
