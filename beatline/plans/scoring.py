@@ -1,10 +1,4 @@
-"""Jobs that score the test beats with neural network forward passes.
-
-Each job scores the valid distinct test beats (padded to 192 samples) on
-Arrow batches inside Spark tasks. Networks are set up from seeded weights of
-a given configuration (the transformer's convolution stem comes from the
-stored model tensors); trained weights of the same shapes drop in unchanged.
-"""
+"""Score the valid distinct test beats, padded to 192 samples, with a prediction function of the caller."""
 
 from __future__ import annotations
 
@@ -12,50 +6,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.operators import networks as nn
-from beatline.operators.scoring import linear_heads, load_tensors
+from beatline.operators.scoring import linear_heads
+from beatline.operators.scoring import score_model as score_beats
 from beatline.operators.signals import pad_signal
 from beatline.session import spread_for_python
 from beatline.sources.beats import clean_beats, dataset, read_table, table_path
 
-SEED = 7
-
-# Network variants scored by the image job: option sets of the stacked-block network.
-CNN_VARIANTS = {
-    "conv_plain": {"hidden": 16, "num_blocks": 1},
-    "conv_batch_norm": {"hidden": 16, "num_blocks": 1, "batch_norm": True},
-    "conv_residual": {"hidden": 16, "num_blocks": 2, "residual": True},
-    "conv_squeeze_excite": {"hidden": 32, "num_blocks": 1, "se_reduction": 16},
-    "conv_kernel5_mean_pool": {"hidden": 16, "num_blocks": 1, "kernel": 5, "pool": "mean"},
-}
-
-RESNET_CONFIG = {"hidden_size": 32, "num_blocks": 3, "dropout": 0.18, "output_size": 5}
-
-TRANSFORMER_VARIANTS = {
-    "attention_plain": {"num_heads": 4, "num_blocks": 1},
-    "attention_gelu": {"num_heads": 4, "num_blocks": 1, "activation": "gelu"},
-    "attention_class_queries": {"num_heads": 4, "num_blocks": 1, "pooling": "class_attention"},
-}
-
-GRU_VARIANTS = {
-    "gru_last_step": {"hidden": 16, "num_layers": 2},
-    "gru_stem_mean": {"hidden": 16, "num_layers": 2, "stem_channels": 8, "pooling": "mean"},
-}
-
-
 def test_beats(spark: SparkSession, root: str, name: str = "arrhythmia") -> DataFrame:
     ds = dataset(name)
     beats = spread_for_python(clean_beats(spark, table_path(root, ds.test), ds.n_classes), "beat_id")
     return beats.select("beat_id", pad_signal(F.col("signal")).alias("signal"))
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def score_model(spark: SparkSession, root: str, model_id: str = "linear_five_a") -> DataFrame:
     """A user-supplied prediction function over batches: here a stored linear head on the first 187 samples."""
     heads = {h.model_id: h for h in linear_heads(read_table(spark, root, "model_weights"), classes=5, features=187)}
@@ -68,49 +30,5 @@ def score_model(spark: SparkSession, root: str, model_id: str = "linear_five_a")
             return np.asarray(x, dtype=np.float64)[:, : w.shape[1]] @ w.T + b
         return predict
 
-    return nn.score_model(test_beats(spark, root), make).select(F.lit(model_id).alias("model"), "beat_id", "logits",
+    return score_beats(test_beats(spark, root), make).select(F.lit(model_id).alias("model"), "beat_id", "logits",
                                                                 "prediction")
-
-
-def score_cnn(spark: SparkSession, root: str) -> DataFrame:
-    beats = test_beats(spark, root)
-    parts = []
-    for name, opts in CNN_VARIANTS.items():
-        config = {"num_classes": 5, **opts}
-        weights = nn.init_cnn(config, SEED)
-        scored = nn.score_model(beats, nn.image_predictor(nn.cnn_forward, weights, config))
-        parts.append(scored.select(F.lit(name).alias("model"), "beat_id", "logits", "prediction"))
-    return _union(parts)
-
-
-def score_resnet(spark: SparkSession, root: str) -> DataFrame:
-    weights = nn.init_resnet(RESNET_CONFIG, SEED)
-    scored = nn.score_model(test_beats(spark, root), nn.image_predictor(nn.resnet_forward, weights, RESNET_CONFIG))
-    return scored.select(F.lit("residual_blocks").alias("model"), "beat_id", "logits", "prediction")
-
-
-def score_transformer(spark: SparkSession, root: str, stem_id: str = "stem_16") -> DataFrame:
-    tensors = load_tensors(read_table(spark, root, "model_weights"), ["conv.weight", "conv.bias"]).get(stem_id)
-    if not tensors:
-        raise ValueError(f"no stored convolution stem {stem_id!r}")
-    w = np.asarray(tensors["conv.weight"].values, dtype=np.float64).reshape(tensors["conv.weight"].shape)
-    b = np.asarray(tensors["conv.bias"].values, dtype=np.float64)
-    beats = test_beats(spark, root)
-    parts = []
-    for name, opts in TRANSFORMER_VARIANTS.items():
-        config = {"hidden": w.shape[0], "output": 5, **opts}
-        weights = nn.init_transformer(config, SEED, stem=(w, b))
-        scored = nn.score_model(beats, nn.sequence_predictor(nn.transformer_forward, weights, config), batch_size=128)
-        parts.append(scored.select(F.lit(name).alias("model"), "beat_id", "logits", "prediction"))
-    return _union(parts)
-
-
-def score_gru(spark: SparkSession, root: str) -> DataFrame:
-    beats = test_beats(spark, root)
-    parts = []
-    for name, opts in GRU_VARIANTS.items():
-        config = {"output": 5, **opts}
-        weights = nn.init_gru(config, SEED)
-        scored = nn.score_model(beats, nn.sequence_predictor(nn.gru_forward, weights, config), batch_size=512)
-        parts.append(scored.select(F.lit(name).alias("model"), "beat_id", "logits", "prediction"))
-    return _union(parts)

@@ -19,11 +19,19 @@ from beatline.sources.store import VersionedTable, source_key
 from beatline.sources.trials import PARAMS_SCHEMA, REPORT_SCHEMA
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Files named ``<table>*.parquet`` in ``folder`` as a stream, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+#: Files that a micro-batch takes at most; fewer batches mean fewer merges into the stored tables.
+FILES_PER_BATCH = 64
+
+
+def landed_files(folder: str, table: str) -> str:
+    """Path pattern of a table: one file, files named ``<table>*.parquet``, or folders of part files."""
+    return f"{folder}/{table}*.parquet"
+
+
+def file_stream(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
+    """The files of a table as a stream."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+            .parquet(landed_files(folder, table)))
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -134,7 +142,7 @@ def stream_best_so_far(spark: SparkSession, folder: str, store: str | None = Non
 
 def landed_schema(spark: SparkSession, folder: str, table: str) -> StructType:
     """Schema of the files of a table already landed in ``folder``."""
-    return spark.read.option("pathGlobFilter", f"{table}*.parquet").parquet(folder).schema
+    return spark.read.parquet(landed_files(folder, table)).schema
 
 
 def _metric_schema(spark: SparkSession, folder: str) -> StructType:
@@ -152,7 +160,7 @@ def stream_run_metrics(spark: SparkSession, folder: str, store: str | None = Non
         history.commit(run_ops.merge_history(current, batch), batch_id + 1)
 
     run_until_caught_up(stream, apply, f"{base}/checkpoint")
-    runs = spark.read.option("pathGlobFilter", "runs*.parquet").parquet(folder)
+    runs = spark.read.parquet(landed_files(folder, "runs"))
     return run_ops.with_experiment(history.read(HISTORY_SCHEMA), runs)
 
 
@@ -204,7 +212,7 @@ def stream_validate_beats(spark: SparkSession, folder: str, name: str = "arrhyth
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged = with_status(batch, ds.n_classes)
-        seen = clean_log.read(row_schema, at_most=batch_id).select("beat_id", "split")
+        seen = clean_log.read_all(row_schema, at_most=batch_id).select("beat_id", "split")
         seen_before = staged.join(seen.withColumn("_seen", F.lit(True)), ["beat_id", "split"], "left")
         marked = seen_before.withColumn(
             "status", F.when((F.col("status") == "ok") & F.col("_seen").isNotNull(), F.lit("repeat"))

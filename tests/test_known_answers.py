@@ -228,3 +228,14 @@ def test_prepared_set_with_approximate_neighbours_keeps_counts(spark, root):
     syn = approx.where("is_synthetic").select("target", F.posexplode("signal").alias("i", "v"))
     outside = syn.join(bounds, ["target", "i"]).where((F.col("v") < F.col("lo") - 1e-6) | (F.col("v") > F.col("hi") + 1e-6))
     assert outside.count() == 0
+
+
+def test_every_tied_neighbour_is_considered(spark):
+    """Forty beats at the same distance from beat 100: the five smallest ids win, also across blocks."""
+    from beatline.operators.neighbours import class_neighbours
+
+    rows = [(100, 0, [0.0] * 40)] + [(i + 1, 0, [1.0 if j == i else 0.0 for j in range(40)]) for i in range(40)]
+    beats = spark.createDataFrame(rows, "beat_id long, target long, signal array<float>")
+    for block_rows in (2048, 9):
+        found = class_neighbours(beats, 5, block_rows).where("beat_id = 100").orderBy("rank").collect()
+        assert [r["neighbour_id"] for r in found] == [1, 2, 3, 4, 5]

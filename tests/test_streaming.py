@@ -50,7 +50,8 @@ def _land_in_pieces(src_root: str, table: str, pieces: int, others: list[str]) -
     ("stream_run_metrics", "run_metrics", ["runs"]),
     ("stream_validate_beats", "arrhythmia_train", ["arrhythmia_test"]),
 ])
-def test_many_batches_and_restart(spark, odd_root, name, table, others):
+def test_many_batches_and_restart(spark, odd_root, name, table, others, monkeypatch):
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
     folder = _land_in_pieces(odd_root, table, 4, others)
     job, sql = CASES[name]
     store = fresh_dir(spark, "test-streams-pieces", name)
@@ -59,3 +60,30 @@ def test_many_batches_and_restart(spark, odd_root, name, table, others):
     # A second run resumes from the saved progress: nothing new arrives and nothing doubles.
     again = job(spark, folder, store=store)
     assert_same_rows(again, sql(), folder)
+
+
+def test_repeats_are_caught_batches_later(spark, root, monkeypatch):
+    """The last of four files repeats the first one, two batches after it."""
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    folder = tempfile.mkdtemp(prefix="beatline-landing-")
+    data = pq.read_table(os.path.join(root, "arrhythmia_train.parquet"))
+    for i, start in enumerate((0, 20, 40, 0)):
+        pq.write_table(data.slice(start, 20), os.path.join(folder, f"arrhythmia_train-{i}.parquet"))
+        os.utime(os.path.join(folder, f"arrhythmia_train-{i}.parquet"), (1e9 + i, 1e9 + i))
+    pq.write_table(pq.read_table(os.path.join(root, "arrhythmia_test.parquet")).slice(0, 5),
+                   os.path.join(folder, "arrhythmia_test.parquet"))
+    rows = jobs.stream_validate_beats(spark, folder, store=fresh_dir(spark, "test-repeats")).where("split = 'train'").collect()
+    passed = [r["beat_id"] for r in rows if r["status"] == "ok"]
+    assert len(rows) == 80 and len(passed) > 40 and len(passed) == len(set(passed))
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_tables_stored_as_folders(spark, root, name):
+    """Part files in a folder per table, as Spark writes them, give the same result as single files."""
+    folder = tempfile.mkdtemp(prefix="beatline-folders-")
+    for table in ("trial_reports", "trial_params", "run_metrics", "runs", "arrhythmia_train", "arrhythmia_test"):
+        spark.read.parquet(f"{root}/{table}.parquet").repartition(2).write.parquet(f"{folder}/{table}.parquet")
+    job, sql = CASES[name]
+    found = job(spark, folder, store=fresh_dir(spark, "test-folders", name))
+    assert found.count() > 0
+    assert_same_rows(found, sql(), root)
