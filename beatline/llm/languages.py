@@ -136,10 +136,11 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(language, counts) for text, language in zip(batch["text"], batch["lang"])
-                if (counts := ngram_counts(text)) is not None]
-        packed = [(language, np.flatnonzero(c).astype(np.uint16).tobytes(), c[c > 0].astype(np.float32).tobytes())
-                  for language, c in rows]
+        packed = []
+        for text, language in zip(batch["text"], batch["lang"]):
+            if (counts := ngram_counts(text)) is not None:  # packed at once: few of the counts are not zero
+                at = np.flatnonzero(counts)
+                packed.append((language, at.astype(np.uint16).tobytes(), counts[at].astype(np.float32).tobytes()))
         yield pd.DataFrame(packed, columns=["lang", "at", "counts"])
 
 
