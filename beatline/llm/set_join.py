@@ -159,9 +159,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      .agg(F.min("id").alias("member")), "ngram_members")
 
     # One shuffle by key serves both the smallest member of each key and the join with it.
-    keys = (described.join(members.select("member", F.col("content").alias("c")),
-                           (F.col("id") == F.col("member")) & (F.col("content") == F.col("c")))
-            .select("member", F.explode("keys").alias("part")).repartition("part"))
+    # Exact copies are left out by their narrow keys, so that the long lists of parts need no shuffle of their own.
+    copies = (described.where("id is not null").select("id", "content").join(members.select("member", "content"), "content")
+              .where("id <> member").select("id", "content").distinct())
+    keys = (described.where("id is not null").join(broadcast_if_small(copies), ["id", "content"], "left_anti")
+            .select(F.col("id").alias("member"), F.explode("keys").alias("part")).repartition("part"))
     lowest = keys.groupBy("part").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low < high")
     alike = keys.join(lowest.select("part", "low"), "part").where("member <> low").select(
         F.col("member").alias("a"), F.col("low").alias("b")).distinct()
