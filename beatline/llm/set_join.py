@@ -1,7 +1,7 @@
 """Join documents whose sets of word n-grams have a Jaccard similarity above a bound, without missing a pair.
 
 1. Documents with the same set are one member from here on.
-2. Two sets above the bound differ in few n-grams. If the n-grams are dealt by hash over one part more than
+2. Two sets above the bound differ in few n-grams. If the n-grams are dealt by hash over more parts than
    that number, at least one part is the same in both. Every member emits one key for each of its parts, so
    only members with an equal part can be linked; they form a family.
 3. Families are cut into tiles of similar set size. In a tile, hashed bitmaps are compared first: the bits
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import bisect
 import hashlib
+import math
 import re
 import string
 from collections.abc import Iterator
@@ -63,30 +64,38 @@ class Bands:
             self.starts.append(self.starts[-1] * 100 // self.percent + 1)
         return bisect.bisect_right(self.starts, size) - 1
 
-    def parts(self, band: int) -> int:
-        """One more than the n-grams in which two sets can differ if the larger one is in this band."""
+    def parts(self, band: int) -> tuple[int, int]:
+        """Number of parts if the larger of two sets is in this band, and how many of them a set may leave empty.
+
+        There is one part more than the n-grams in which the sets can differ plus the empty parts allowed, so
+        two sets share a part that is not empty unless both leave more than that empty.
+        """
         while len(self.starts) < band + 2:
             self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-        return 2 * (self.starts[band + 1] - 1) * (100 - self.percent) // (100 + self.percent) + 1
+        least = 2 * (self.starts[band + 1] - 1) * (100 - self.percent) // (100 + self.percent) + 1
+        expected = least * math.exp(-self.starts[band] * self.percent / 100 / least) if least > 1 else 0
+        spare = int(expected + 2 * math.sqrt(expected))
+        return least + spare, spare
 
 
 def part_keys(runs: np.ndarray, bands: Bands) -> np.ndarray:
     """Keys of which two sets share at least one if their similarity reaches the bound."""
     if not len(runs):
         return np.zeros(0, np.int64)
-    own, mixed, found = bands.of(len(runs)), _mix(runs), []
+    own, mixed, found, sparse = bands.of(len(runs)), _mix(runs), [], False
     # Sums of 32-bit halves stay exact in double precision.
     halves = [(mixed & np.uint64(0xFFFFFFFF)).astype(float), (mixed >> np.uint64(32)).astype(float)]
     for band in (own, own + 1):
-        count = bands.parts(band)
+        count, spare = bands.parts(band)
         part = (runs % np.uint64(count)).astype(np.int64)
         low, high = (np.bincount(part, h, count).astype(np.uint64) for h in halves)
         name = np.arange(count, dtype=np.uint64) + np.uint64(band << 32)
-        keys, filled = _mix(_mix(low + name) + high), np.bincount(part, minlength=count) > 0
-        found.append(keys[filled])
-        # An empty part tells nothing; sets above the bound also share one of their smallest n-grams.
-        first = runs[:len(runs) - -(-len(runs) * bands.percent // 100) + 1]
-        found += [_mix(first + _mix(name[i:i + 1] + np.uint64(1))) for i in np.flatnonzero(~filled)]
+        filled = np.bincount(part, minlength=count) > 0
+        found.append(_mix(_mix(low + name) + high)[filled])
+        sparse |= count - filled.sum() > spare
+    if sparse:
+        # The parts that two such sets share may all be empty; they also share one of their smallest n-grams.
+        found.append(_mix(runs[:len(runs) - -(-len(runs) * bands.percent // 100) + 1]))
     return np.unique(np.concatenate(found)).view(np.int64)
 
 

@@ -234,3 +234,15 @@ def test_archives(spark):
         assert found[key].payload is None if found[key].refers_to else bytes(found[key].payload) == payload
     empty = archives.write_archives(table.where("page_id > 9"), archives.archive_folder(table), "2020-01-01T00:00:00Z")
     assert archives.read_archives(empty).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_sets_above_the_bound_share_a_part(percent):
+    random, bands = np.random.default_rng(percent), set_join.Bands(percent)
+    draw = lambda n: random.integers(0, 2**63, n).astype(np.uint64)
+    for size in np.exp(random.uniform(0, 6, 3000)).astype(int):
+        both, changed = draw(size), int(size * (100 - percent) / percent)
+        own = random.integers(0, changed + 1)
+        a, b = np.unique(np.append(both, draw(own))), np.unique(np.append(both, draw(changed - own)))
+        assert np.intersect1d(set_join.part_keys(a, bands), set_join.part_keys(b, bands)).size
+        assert len(set_join.part_keys(a, bands)) <= 4 * len(a) + 4
