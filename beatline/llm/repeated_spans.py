@@ -1,26 +1,27 @@
 """Remove the passages that an earlier document already has, byte for byte.
 
 The method is that of a suffix array built by prefix doubling. The rank of the bytes at a position is
-made from the ranks of its two halves, and Spark brings equal ranks together. A position whose first
-half is unique cannot begin a repeated passage and needs no second rank.
+made from the ranks of its two halves, and Spark brings equal ranks together, in two rounds:
 
-The first round looks at a sample of positions only: in any run of as many bytes as a passage has, the
-position with the smallest rank is taken, so equal passages have equal samples. Only positions within
-reach of a sample that two documents share go on to the full length. Ranks are 64-bit hashes of their
-bytes, so that tasks can make them without a global sort.
+1. In any run of as many bytes as a passage has, the half passage with the smallest rank is its anchor.
+   Neighbouring positions with the same anchor form a stretch, and equal passages have equal anchors. Spark
+   sorts the stretches by anchor and content. A stretch that an earlier document has too is settled as a
+   whole, and one whose anchor no other document has cannot begin a repeated passage.
+2. Only the others, mostly at the edges of copied passages, go on to the full length, position by position.
+
+Ranks are 64-bit hashes of their bytes, so that tasks can make them without a global order.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.llm.text import content, stored
+from beatline.llm.text import broadcast_if_small, content, stored
 from beatline.session import ship_package
 
 #: Key of rows that have none: they come after all others.
@@ -28,24 +29,23 @@ _LAST = 2**63 - 1
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    x = a * np.uint64(0x9E3779B97F4A7C15) + b
-    return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = a * np.uint64(0x9E3779B97F4A7C15)
+    x += b
+    x ^= x >> np.uint64(29)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    return x
 
 
 def ranks(data: bytes, length: int) -> np.ndarray:
-    """The rank of the ``length`` bytes at each position, from pairs of ranks at doubled offsets."""
-    doubled = _pair(np.frombuffer(data, np.uint8).astype(np.uint64), np.uint64(1))
-    whole, done, size = None, 0, 1
-    while done < length:
-        if length & size:
-            if whole is None:
-                whole = doubled
-            else:
-                count = max(0, len(data) - done - size + 1)
-                whole = _pair(whole[:count], doubled[done:done + count])
-            done += size
-        doubled, size = _pair(doubled[:-size], doubled[size:]), size * 2
-    return whole
+    """The rank of the ``length`` bytes at each position, from pairs of ranks at doubled offsets.
+
+    Up to eight bytes are their own rank. The last two halves may overlap.
+    """
+    count, size = len(data) - length + 1, min(length, 8)
+    found = np.ndarray(len(data) - size + 1, "<u8", data + bytes(8), strides=(1,)) & np.uint64(2**(8 * size) - 1)
+    while size * 2 <= length:
+        found, size = _pair(found[:-size], found[size:]), size * 2
+    return found if size == length else _pair(found[:count], found[length - size:])
 
 
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -57,39 +57,89 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def samples(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and ranks of half passages; every run of ``length`` bytes holds one that its bytes alone decide."""
-    half = length // 2
-    width = length - half + 1
-    found = ranks(data, half)
-    edge = np.zeros(width - 1, np.uint64)
-    least = np.concatenate([edge, _slide(found, width, np.minimum), edge])
-    at = np.flatnonzero(found == _slide(least, width, np.maximum))
-    return at, found[at]
-
-
-def _sample(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for key, text in zip(batch["id"], batch["text"]):
-            if len(data := text.encode()) >= length:
-                found = np.unique(samples(data, length)[1])
-                yield pd.DataFrame({"id": np.full(len(found), key), "rank": found.view(np.int64)})
-
-
-def _positions(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Full ranks of all positions within reach of a shared sample."""
-    for batch in batches:
-        for key, whole, text, shared in zip(batch["id"], batch["whole"], batch["text"], batch["shared"]):
-            data = text.encode()
-            at, found = samples(data, length)
-            at = at[np.isin(found.view(np.int64), shared)]
-            count = len(data) - length + 1
-            change = np.zeros(len(data) + 2, np.int32)
-            np.add.at(change, np.maximum(at - (length - length // 2), 0), 1)
-            np.add.at(change, at + 1, -1)
-            near = np.flatnonzero(np.cumsum(change)[:count] > 0)
-            yield pd.DataFrame({"id": np.full(len(near), key), "whole": np.full(len(near), whole),
-                                "position": near.astype(np.int32), "rank": ranks(data, length)[near].view(np.int64)})
+class Stretches:
+    """The positions of a text at which a passage can begin, in stretches that share an anchor.
+
+    ``passages`` has the rank of every position. For each stretch, ``first`` and ``last`` are its positions,
+    ``anchor`` is the rank of its anchor and ``content`` that of all bytes that its passages cover.
+    """
+
+    def __init__(self, data: bytes, length: int):
+        half = (length + 1) // 2
+        halves = ranks(data, half)
+        count = len(data) - length + 1
+        self.passages = _pair(halves[:count], halves[length - half:])
+        least = _slide(halves, length - half + 1, np.minimum)
+        first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+        sizes = np.diff(first, append=count)
+        # The first and last passage must cover a stretch, so the long ones of periodic texts are cut.
+        pieces = -(-sizes // length)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        self.first = np.repeat(first, pieces) + nth * length
+        self.last = np.append(self.first[1:], count) - 1
+        self.anchor = least[self.first]
+        ends = _pair(self.passages[self.first], self.passages[self.last])
+        self.content = _pair(ends, (self.last - self.first).astype(np.uint64))
+
+    def positions(self, chosen: np.ndarray) -> np.ndarray:
+        """All positions of the chosen stretches."""
+        change = np.zeros(len(self.passages) + 1, np.int8)
+        change[self.first[chosen]] += 1
+        change[self.last[chosen] + 1] -= 1
+        return np.flatnonzero(np.cumsum(change[:-1], dtype=np.int8))
+
+
+#: Ranks that a task holds before it passes them on.
+_HELD = 500_000
+
+
+def _settle(held: list[tuple], names: list[str]) -> pd.DataFrame:
+    """The ranks of several documents; those that a smaller document among them has too are settled.
+
+    Settled rows leave their groups, so that a passage of very many documents does not fill one task.
+    """
+    counts = [len(found[0]) for _, _, found in held]
+    rows = pd.DataFrame({name: np.concatenate([found[i] for _, _, found in held]).view(np.int64) for i, name in enumerate(names)})
+    rows["doc"] = np.repeat(np.array([doc for doc, _, _ in held], np.int64), counts)
+    rows["unnamed"] = np.repeat(np.array([unnamed for _, unnamed, _ in held], bool), counts)
+    order = rows["doc"].where(~rows["unnamed"], _LAST)
+    rows["settled"] = order > order.groupby(rows[names[-1]]).transform("min")
+    return rows
+
+
+def _together(found: Iterator[tuple], names: list[str]) -> Iterator[pd.DataFrame]:
+    held, count = [], 0
+    for one in found:
+        held.append(one)
+        count += len(one[2][0])
+        if count >= _HELD:
+            yield _settle(held, names)
+            held, count = [], 0
+    if held:
+        yield _settle(held, names)
+
+
+def _stretches(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    def found():
+        for batch in batches:
+            for doc, unnamed, text in zip(batch["doc"], batch["unnamed"], batch["text"]):
+                has = Stretches(text.encode(), length)
+                content, at = np.unique(has.content, return_index=True)
+                yield doc, unnamed, (has.anchor[at], content)
+    for rows in _together(found(), ["anchor", "content"]):
+        rows["anchor"] = rows["anchor"].where(~rows["settled"], rows["doc"])
+        yield rows
+
+
+def _passages(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Full ranks of all positions in open stretches."""
+    def found():
+        for batch in batches:
+            for doc, unnamed, text, left in zip(batch["doc"], batch["unnamed"], batch["text"], batch["open"]):
+                has = Stretches(text.encode(), length)
+                near = has.positions(np.isin(has.content.view(np.int64), left))
+                yield doc, unnamed, (np.unique(has.passages[near]),)
+    return _together(found(), ["passage"])
 
 
 def cut(data: bytes, positions: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -111,36 +161,53 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     has as a whole is removed whole without looking at its passages.
     """
     ship_package(docs.sparkSession)
-    named = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("id"),
-                        content(F.col(text)).alias("text")).withColumn("whole", F.xxhash64("text", F.octet_length("text")))
-    digest = F.unhex(F.md5("text"))
-    owners = stored(named.groupBy(digest.alias("digest")).agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("n"))
+    # Rows without a key are told apart by their texts.
+    named = docs.select(F.col(key).alias("key"), content(F.col(text)).alias("text")).select(
+        "key", "text", F.coalesce(F.col("key").cast("long"), F.xxhash64("text")).alias("doc"),
+        F.col("key").isNull().alias("unnamed"), F.unhex(F.md5("text")).alias("digest"))
+    order = F.when(F.col("unnamed"), _LAST).otherwise(F.col("doc"))
+    owners = stored(named.groupBy("digest").agg(F.min(order).alias("owner"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1").select("digest", "owner"), "passage_owners")
-    marked = named.join(owners, digest == F.col("digest"), "left").withColumn("copy", F.coalesce(F.col("id") > F.col("owner"), F.lit(False)))
-    texts = stored(marked.select("key", "id", "whole", "text", "copy"), "passage_texts")
-    first = texts.where(~F.col("copy") & (F.octet_length("text") >= length))
-
-    # Each of the two rounds is one shuffle by rank, which serves both the aggregate and the join.
-    sampled = first.select("id", "text").mapInPandas(lambda b: _sample(b, length), "id long, rank long").repartition("rank")
-    common = sampled.groupBy("rank").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = stored(sampled.join(common.select("rank"), "rank").groupBy("id").agg(F.collect_set("rank").alias("shared")),
-                    "shared_samples")
-    ranked = (first.select("id", "whole", "text").join(shared, "id")
-              .mapInPandas(lambda b: _positions(b, length), "id long, whole long, position int, rank long").repartition("rank"))
-    lowest = ranked.groupBy("rank").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    found = stored(ranked.join(lowest, "rank").where("id > low").groupBy("id", "whole")
-                   .agg(F.collect_set("position").alias("positions")), "repeated_positions")
+    texts = named.join(broadcast_if_small(owners), "digest", "left").withColumn(
+        "copy", F.coalesce(order > F.col("owner"), F.lit(False))).drop("digest", "owner")
+    first = texts.where(~F.col("copy") & (F.octet_length("text") >= length)).select("doc", "unnamed", "text")
+
+    # One shuffle and one sort by anchor serve both questions: who has the stretch, and who has its anchor.
+    dealt = first.mapInPandas(lambda b: _stretches(b, length),
+                              "doc long, unnamed boolean, anchor long, content long, settled boolean").repartition("anchor")
+    same, anchored = Window.partitionBy("anchor", "content").orderBy(order), Window.partitionBy("anchor")
+    marked = (dealt.withColumn("repeated", F.col("settled") | (order > F.min(order).over(same)))
+              .withColumn("open", ~F.col("repeated") & (F.min("content").over(anchored) < F.max("content").over(anchored))
+                          & (F.min(order).over(anchored) < F.max(order).over(anchored))))
+    stretches = stored(marked.where("repeated or open").groupBy("doc").agg(
+        F.collect_set(F.when(F.col("repeated"), F.col("content"))).alias("repeated"),
+        F.collect_set(F.when(F.col("open"), F.col("content"))).alias("open")), "passage_stretches")
+
+    ranked = (first.join(stretches.where(F.size("open") > 0).select("doc", "open"), "doc")
+              .mapInPandas(lambda b: _passages(b, length), "doc long, unnamed boolean, passage long, settled boolean"))
+    lowest = F.min(order).over(Window.partitionBy("passage", F.when(F.col("settled"), F.col("doc"))))
+    passages = (ranked.withColumn("lowest", lowest).where(F.col("settled") | (order > F.col("lowest")))
+                .groupBy("doc").agg(F.collect_set("passage").alias("passages")))
+    found = stored(stretches.join(passages, "doc", "left").where("size(repeated) > 0 or passages is not null")
+                   .select("doc", "repeated", "open", "passages"), "repeated_passages")
 
     @F.pandas_udf("kept binary, n_spans long")
-    def remaining(whole_text: pd.Series, positions: pd.Series, copy: pd.Series) -> pd.DataFrame:
+    def remaining(whole_text: pd.Series, repeated: pd.Series, near: pd.Series, passages: pd.Series, copy: pd.Series) -> pd.DataFrame:
         rows = []
-        for t, p, c in zip(whole_text, positions, copy):
+        for t, r, n, p, c in zip(whole_text, repeated, near, passages, copy):
             data = t.encode()
-            if c and len(data) >= length:
+            if len(data) < length or (r is None and not c):
+                rows.append((data, 0))
+            elif c:
                 rows.append((b"", 1))
             else:
-                rows.append((data, 0) if p is None else cut(data, np.asarray(p, np.int64), length))
+                has = Stretches(data, length)
+                known = has.positions(np.isin(has.content.view(np.int64), r))
+                if p is not None:
+                    at = has.positions(np.isin(has.content.view(np.int64), n))
+                    known = np.union1d(known, at[np.isin(has.passages[at].view(np.int64), p)])
+                rows.append(cut(data, known, length))
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
-    return (texts.join(found, ["id", "whole"], "left").withColumn("left", remaining("text", "positions", "copy"))
+    return (texts.join(found, "doc", "left").withColumn("left", remaining("text", "repeated", "open", "passages", "copy"))
             .select(F.col("key").alias(key), F.octet_length("text").cast("long").alias("n_bytes"), "left.n_spans", "left.kept"))
