@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,6 +32,8 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
+#: Templates from this many words on are licence texts, shorter ones are notices.
+_TEXT = 100
 _WORDS = re.compile(r"[^\W_]+")
 
 
@@ -73,46 +75,88 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 
 class Notices:
-    """Templates, and for each the words of which a good match must have one."""
+    """Templates, and for each the words of which a good match must have one.
 
-    def __init__(self, templates: Mapping[str, str], least: float):
-        self.least, self.templates, self.marks = least, {k: words(t) for k, t in templates.items()}, {}
-        for name, template in self.templates.items():
-            # A match lacks at most this many of the words, so it has one of any larger number of them.
+    A licence has one template or several. Short ones must match in every number, as it tells versions apart.
+    """
+
+    def __init__(self, licenses: Mapping[str, str | Sequence[str]], least: float):
+        self.least, self.marks = least, {}
+        self.templates = [(name, split) for name, wordings in licenses.items()
+                          for wording in ([wordings] if isinstance(wordings, str) else wordings) if (split := words(wording))]
+        self.counts = [Counter(template) for _, template in self.templates]
+        for n, (_, template) in enumerate(self.templates):
+            # A match lacks at most this many of the words, so it has one of any larger number of them. Some
+            # more are needed where places are skipped after one without a match.
             lacking = int(len(template) * (1 - least) + 1e-9)
-            for word in _rarest(template, lacking + 1):
-                self.marks.setdefault(word, []).append(name)
+            for word in _rarest(template, lacking + len(template) // 8 + 1):
+                self.marks.setdefault(word, []).append((n, template.index(word)))
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
-        """Name, coverage, first and last word of the best match of each template that is covered well enough.
+        """Name, coverage, first and last word of every match that is covered well enough.
 
-        Where matches of several templates overlap, only the one with the most words is reported.
+        Where matches overlap, only the one with the most words is reported.
         """
-        found, there = [], words(text)
-        hits: dict[str, list[int]] = {}
+        there = words(text)
+        hits: dict[int, list[tuple[int, int]]] = {}
         for at, word in enumerate(there):
-            for name in self.marks.get(word, ()):
-                hits.setdefault(name, []).append(at)
-        for name, places in hits.items():
-            template, best, done = self.templates[name], None, -1
-            for at in places:
-                if at < done:
-                    continue
-                # Places close together are looked at once, in a stretch that holds a match of any of them.
-                start, done = max(0, at - len(template)), at + len(template)
-                pairs = align(template, there[start:done + len(template)])
-                cover = len(pairs) / len(template)
-                if cover >= self.least and (best is None or cover > best[1]):
-                    spots = [j for _, j in pairs]
-                    best = (name, cover, start + min(spots), start + max(spots))
-            if best:
-                found.append(best)
+            for n, place in self.marks.get(word, ()):
+                hits.setdefault(n, []).append((at, place))
+        have = Counter(there) if hits else {}
+        found = []
+        for n, places in hits.items():
+            name, template = self.templates[n]
+            if sum(min(count, have[word]) for word, count in self.counts[n].items()) >= self.least * len(template):
+                found += [(size, name, size / len(template), first, last) for size, first, last in self._matches(template, there, places)]
         apart: list[tuple[str, float, int, int]] = []
-        for match in sorted(found, key=lambda f: (-round(f[1] * len(self.templates[f[0]])), -f[1], f[0])):
-            if all(match[3] < other[2] or match[2] > other[3] for other in apart):
-                apart.append(match)
+        taken: list[tuple[int, int]] = []  # in order
+        for _, name, cover, first, last in sorted(found, key=lambda f: (-f[0], -f[2], f[4] - f[3], f[1], f[3])):
+            at = bisect_left(taken, (first, last))
+            if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last < taken[at][0]):
+                taken.insert(at, (first, last))
+                apart.append((name, cover, first, last))
         return apart
 
+    def _matches(self, template: list[str], there: list[str], places: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+        """Matched words, first and last word of all matches of one template, which do not overlap."""
+        found, free, size = [], 0, len(template)
+        numbers = {i for i, word in enumerate(template) if word.isdigit()} if size < _TEXT else set()
+        for at, place in places:
+            if at < free:
+                continue
+            # A short stretch keeps out the next notice; a long one leaves room for words put in between. Very
+            # short notices must stand as they are.
+            best, start = None, found[-1][2] + 1 if found else 0
+            for room in (size // 4, size) if size > 4 else (0,):
+                low = max(start, at - place - room)
+                match = _match(template, numbers, there, low, at - place + size + room)
+                if match and (best is None or match[0] > best[0]):
+                    best = match
+                if best and best[0] == size:
+                    break
+            if best and best[0] >= self.least * size - 1e-9:
+                found.append(best)
+                free = best[2] + 1
+            else:
+                free = at + 1 + size // 8
+        return found
+
+
+def _match(template: list[str], needed: set[int], there: list[str], low: int, high: int) -> tuple[int, int, int] | None:
+    """How many words of the template a stretch has in order, and the first and last of them.
+
+    None if those at the ``needed`` places are not among them.
+    """
+    best = None
+    while pairs := align(template, there[low:high]):
+        if (best and len(pairs) < best[0]) or not needed.issubset(i for i, _ in pairs):
+            break
+        best = len(pairs), low + pairs[0][1], low + pairs[-1][1]
+        if best[2] - best[1] < best[0]:
+            break
+        low, high = best[1] + 1, best[2] + 1  # the same words may stand closer together
+    return best
+
 
 def _rarest(template: list[str], count: int) -> list[str]:
     """Distinct words that together fill at least ``count`` places, longest first: long words are rare."""
@@ -125,14 +169,16 @@ def _rarest(template: list[str], count: int) -> list[str]:
     return chosen
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, str] = NOTICES, least: float = 0.9) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, str | Sequence[str]] | None = None,
+                  least: float = 0.9) -> DataFrame:
     """``docs`` with ``licenses``: an array of ``license``, ``coverage``, ``first_word`` and ``last_word``.
 
-    Whole texts are read. The array holds the best match of every template of which at least the share
-    ``least`` is found, longest first, without those that overlap a longer one; it is empty for null, for empty texts and where nothing matches.
+    Whole texts are read. The array holds every match of a template of which at least the share ``least`` is
+    found, longest first, without those that overlap a longer one; it is empty for null, for empty texts and
+    where nothing matches. ``templates`` has one or several wordings by licence, by default ``NOTICES``.
     """
     ship_package(docs.sparkSession)
-    notices = Notices(templates, least)
+    notices = Notices(NOTICES if templates is None else templates, least)
 
     @F.pandas_udf("array<struct<license: string, coverage: double, first_word: long, last_word: long>>")
     def licenses(texts: pd.Series) -> pd.Series:

@@ -221,6 +221,15 @@ def test_licenses(spark):
         licenses.align("a b c d e".split(), "x a c b d e".split())) == 4
 
 
+def test_every_license_notice_is_reported():
+    notices = licenses.Notices(licenses.NOTICES, 0.9)
+    found = lambda text: sorted((first, name) for name, _, first, _ in notices.find(text))
+    assert found("Licensed under CC BY-SA 4.0. Text. Licensed under CC BY 4.0.") == [(0, "CC-BY-SA-4.0"), (8, "CC-BY-4.0")]
+    lesser, general = (f"licensed under the GNU {kind} Public License, version 3" for kind in ("Lesser General", "General"))
+    assert found(f"{lesser}; {general}") == [(0, "LGPL-3.0"), (10, "GPL-3.0")]
+    assert found("Released under the MIT License. " * 3) == [(0, "MIT"), (5, "MIT"), (10, "MIT")]
+
+
 def test_archives(spark):
     pages = [(1, "http://a.example/ä b", "<p>one</p>"), (2, None, "<p>two</p>" * 400), (3, "http://c.example", "<p>one</p>"),
              (4, "http://d.example", None), (5, "http://e.example", ""), (None, "http://f.example", "<p>ü</p>")]
