@@ -11,6 +11,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,19 +20,69 @@ from pyspark.sql import functions as F
 from beatline.llm.text import content
 from beatline.session import ship_package
 
-#: Licence notices by SPDX identifier.
+def _gnu(kind: str, short: str, version: str) -> list[str]:
+    """How works under a GNU licence name it."""
+    name, published = f"GNU {kind} License", f"GNU {kind} License as published by the Free Software Foundation"
+    major = version.removesuffix(".0")
+    return [f"licensed under the {name}, version {major}", f"{name}, version {major}", f"{name} v{major}", f"GNU {short} v{major}",
+            f"GNU {short} version {major}", f"{short}v{major}", f"{short}-{version}",
+            f"under the terms of the {published}; either version {major} of the License, or (at your option) any later version",
+            f"{published}; either version {major} of the License", f"{published}; version {major}",
+            f"{published}, version {major} of the License"]
+
+
+def _commons(short: str, long: str) -> list[str]:
+    return [f"Licensed under CC {short} 4.0", f"CC {short} 4.0", f"Creative Commons {long} 4.0"]
+
+
+#: Wordings of licence notices by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License, Version 2.0", "Apache License 2.0",
+                   "Apache 2.0 License", "Apache-2.0",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "MIT License", "MIT licensed"],
+    "GPL-3.0": _gnu("General Public", "GPL", "3.0"),
+    "GPL-2.0": _gnu("General Public", "GPL", "2.0"),
+    "GPL-1.0": _gnu("General Public", "GPL", "1.0"),
+    "LGPL-3.0": _gnu("Lesser General Public", "LGPL", "3.0"),
+    "LGPL-2.1": _gnu("Lesser General Public", "LGPL", "2.1"),
+    "LGPL-2.0": _gnu("Library General Public", "LGPL", "2.0"),
+    "AGPL-3.0": _gnu("Affero General Public", "AGPL", "3.0"),
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License, v. 2.0",
+                "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL-2.0"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL-1.1"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "Artistic-1.0-Perl": [],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted", "BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "CC0-1.0": ["CC0 1.0"],
+    "CC-BY-4.0": _commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+
+
+def known_licenses() -> dict[str, list[str]]:
+    """By SPDX identifier, the wordings of notices, the identifier's own tag and the licence text as far as it is kept here.
+
+    What follows the terms, such as advice on how to apply them, is often left out and not part of a text.
+    """
+    found = {name: [*wordings, f"SPDX-License-Identifier: {name}"] for name, wordings in NOTICES.items()}
+    for file in (files("beatline.llm") / "license_texts").iterdir():
+        found[file.name.removesuffix(".txt")].append(file.read_text("utf-8").split("END OF TERMS AND CONDITIONS")[0])
+    return found
+
+
 #: Templates from this many words on are licence texts, shorter ones are notices.
 _TEXT = 100
 _WORDS = re.compile(r"[^\W_]+")
@@ -175,10 +226,10 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: Mapping[str, s
 
     Whole texts are read. The array holds every match of a template of which at least the share ``least`` is
     found, longest first, without those that overlap a longer one; it is empty for null, for empty texts and
-    where nothing matches. ``templates`` has one or several wordings by licence, by default ``NOTICES``.
+    where nothing matches. ``templates`` has one or several wordings by licence, by default ``known_licenses()``.
     """
     ship_package(docs.sparkSession)
-    notices = Notices(NOTICES if templates is None else templates, least)
+    notices = Notices(known_licenses() if templates is None else templates, least)
 
     @F.pandas_udf("array<struct<license: string, coverage: double, first_word: long, last_word: long>>")
     def licenses(texts: pd.Series) -> pd.Series:

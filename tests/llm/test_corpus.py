@@ -221,6 +221,21 @@ def test_licenses(spark):
         licenses.align("a b c d e".split(), "x a c b d e".split())) == 4
 
 
+def test_license_texts_and_headers():
+    known = licenses.known_licenses()
+    notices = licenses.Notices(known, 0.9)
+    for text, want in [
+            ("This work is licensed under the MIT License.", "MIT"),
+            ("it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3", "GPL-3.0"),
+            ("the GNU General Public License as published by the Free Software Foundation, either version 1 of the License", "GPL-1.0"),
+            ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause")]:
+        assert [m[0] for m in notices.find(text)] == [want]
+    bodies = {name: wordings[-1] for name, wordings in known.items() if len(wordings[-1]) > 1000}
+    assert {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(bodies)
+    for name, body in bodies.items():
+        assert [m[:2] for m in notices.find(f"Some code. {body} More code.")] == [(name, 1.0)]
+
+
 def test_every_license_notice_is_reported():
     notices = licenses.Notices(licenses.NOTICES, 0.9)
     found = lambda text: sorted((first, name) for name, _, first, _ in notices.find(text))
