@@ -9,7 +9,8 @@ made from the ranks of its two halves, and Spark brings equal ranks together, in
    whole, and one whose anchor no other document has cannot begin a repeated passage.
 2. Only the others, mostly at the edges of copied passages, go on to the full length, position by position.
 
-Ranks are 64-bit hashes of their bytes, so that tasks can make them without a global order.
+Ranks are 64-bit hashes of their bytes, so that tasks can make them without a global order. Passages of
+different documents are equal only if a second hash, made from the bytes in another way, agrees too.
 """
 
 from __future__ import annotations
@@ -36,18 +37,44 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+def _scramble(x: np.ndarray) -> np.ndarray:
+    """Let every bit of the values, which are changed in place, act on high and low bits; different ones stay different."""
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
+
+
+def _words(data: bytes, size: int) -> np.ndarray:
+    """The eight bytes at each position that has ``size``; a few zeros follow the text."""
+    return np.ndarray(len(data) - size + 1, "<u8", data + bytes(8), strides=(1,))
+
+
 def ranks(data: bytes, length: int) -> np.ndarray:
     """The rank of the ``length`` bytes at each position, from pairs of ranks at doubled offsets.
 
-    Up to eight bytes are their own rank. The last two halves may overlap.
+    Up to eight bytes are scrambled as one number: small changes in two of them would cancel out in a pair
+    otherwise. The last two halves may overlap.
     """
     count, size = len(data) - length + 1, min(length, 8)
-    found = np.ndarray(len(data) - size + 1, "<u8", data + bytes(8), strides=(1,)) & np.uint64(2**(8 * size) - 1)
+    found = _scramble(_words(data, size) & np.uint64(2**(8 * size) - 1))
     while size * 2 <= length:
         found, size = _pair(found[:-size], found[size:]), size * 2
     return found if size == length else _pair(found[:count], found[length - size:])
 
 
+def second_hashes(data: bytes, positions: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the ``length`` bytes at some positions, word after word."""
+    size = min(length, 8)
+    words, mask = _words(data, size), np.uint64(2**(8 * size) - 1)
+    found = np.full(len(positions), 0x2545F4914F6CDD1D, np.uint64)
+    for offset in [*range(0, length - size, size), length - size]:
+        found *= np.uint64(0xA0761D6478BD642F)
+        found ^= words[positions + offset] & mask
+        found = _scramble(found)
+    return found
+
+
 def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     """The smallest or largest of every ``width`` neighbours."""
     reach = 1
@@ -65,6 +92,7 @@ class Stretches:
     """
 
     def __init__(self, data: bytes, length: int):
+        self.data, self.length = data, length
         half = (length + 1) // 2
         halves = ranks(data, half)
         count = len(data) - length + 1
@@ -81,6 +109,11 @@ class Stretches:
         ends = _pair(self.passages[self.first], self.passages[self.last])
         self.content = _pair(ends, (self.last - self.first).astype(np.uint64))
 
+    def checks(self, chosen: np.ndarray) -> np.ndarray:
+        """Second hashes of the chosen stretches, in 31 bits."""
+        first, last = (second_hashes(self.data, at[chosen], self.length) for at in (self.first, self.last))
+        return _scramble(first * np.uint64(0xE7037ED1A0B428DB) + last) >> np.uint64(33)
+
     def positions(self, chosen: np.ndarray) -> np.ndarray:
         """All positions of the chosen stretches."""
         change = np.zeros(len(self.passages) + 1, np.int8)
@@ -103,7 +136,7 @@ def _settle(held: list[tuple], names: list[str]) -> pd.DataFrame:
     rows["doc"] = np.repeat(np.array([doc for doc, _, _ in held], np.int64), counts)
     rows["unnamed"] = np.repeat(np.array([unnamed for _, unnamed, _ in held], bool), counts)
     order = rows["doc"].where(~rows["unnamed"], _LAST)
-    rows["settled"] = order > order.groupby(rows[names[-1]]).transform("min")
+    rows["settled"] = order > order.groupby([rows[name] for name in names[-2:]]).transform("min")
     return rows
 
 
@@ -125,8 +158,8 @@ def _stretches(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Data
             for doc, unnamed, text in zip(batch["doc"], batch["unnamed"], batch["text"]):
                 has = Stretches(text.encode(), length)
                 content, at = np.unique(has.content, return_index=True)
-                yield doc, unnamed, (has.anchor[at], content)
-    for rows in _together(found(), ["anchor", "content"]):
+                yield doc, unnamed, (has.anchor[at], content, has.checks(at))
+    for rows in _together(found(), ["anchor", "content", "check"]):
         rows["anchor"] = rows["anchor"].where(~rows["settled"], rows["doc"])
         yield rows
 
@@ -138,8 +171,9 @@ def _passages(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataF
             for doc, unnamed, text, left in zip(batch["doc"], batch["unnamed"], batch["text"], batch["open"]):
                 has = Stretches(text.encode(), length)
                 near = has.positions(np.isin(has.content.view(np.int64), left))
-                yield doc, unnamed, (np.unique(has.passages[near]),)
-    return _together(found(), ["passage"])
+                passages, at = np.unique(has.passages[near], return_index=True)
+                yield doc, unnamed, (passages, second_hashes(has.data, near[at], length) >> np.uint64(33))
+    return _together(found(), ["passage", "check"])
 
 
 def cut(data: bytes, positions: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -174,18 +208,19 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     # One shuffle and one sort by anchor serve both questions: who has the stretch, and who has its anchor.
     dealt = first.mapInPandas(lambda b: _stretches(b, length),
-                              "doc long, unnamed boolean, anchor long, content long, settled boolean").repartition("anchor")
-    same, anchored = Window.partitionBy("anchor", "content").orderBy(order), Window.partitionBy("anchor")
+                              "anchor long, content long, check int, doc long, unnamed boolean, settled boolean").repartition("anchor")
+    same, anchored = Window.partitionBy("anchor", "content", "check").orderBy(order), Window.partitionBy("anchor")
     marked = (dealt.withColumn("repeated", F.col("settled") | (order > F.min(order).over(same)))
-              .withColumn("open", ~F.col("repeated") & (F.min("content").over(anchored) < F.max("content").over(anchored))
+              .withColumn("open", ~F.col("repeated") & ((F.min("content").over(anchored) < F.max("content").over(anchored))
+                             | (F.min("check").over(anchored) < F.max("check").over(anchored)))
                           & (F.min(order).over(anchored) < F.max(order).over(anchored))))
     stretches = stored(marked.where("repeated or open").groupBy("doc").agg(
         F.collect_set(F.when(F.col("repeated"), F.col("content"))).alias("repeated"),
         F.collect_set(F.when(F.col("open"), F.col("content"))).alias("open")), "passage_stretches")
 
     ranked = (first.join(stretches.where(F.size("open") > 0).select("doc", "open"), "doc")
-              .mapInPandas(lambda b: _passages(b, length), "doc long, unnamed boolean, passage long, settled boolean"))
-    lowest = F.min(order).over(Window.partitionBy("passage", F.when(F.col("settled"), F.col("doc"))))
+              .mapInPandas(lambda b: _passages(b, length), "passage long, check int, doc long, unnamed boolean, settled boolean"))
+    lowest = F.min(order).over(Window.partitionBy("passage", "check", F.when(F.col("settled"), F.col("doc"))))
     passages = (ranked.withColumn("lowest", lowest).where(F.col("settled") | (order > F.col("lowest")))
                 .groupBy("doc").agg(F.collect_set("passage").alias("passages")))
     found = stored(stretches.join(passages, "doc", "left").where("size(repeated) > 0 or passages is not null")

@@ -152,6 +152,21 @@ def test_repeated_passages(docs, rows, length):
     assert sorted((last if r.doc_id is None else r.doc_id, r.n_spans, bytes(r.kept)) for r in found) == sorted(want)
 
 
+def test_passages_with_two_changes_differ(spark):
+    # Made-up sequences that differ in two letters, eight places apart.
+    one = "ACGTTGCAACGGTACTGACGTTAATCCGGATTACAGATCGATTACGCTAG"
+    other = one[:16] + "T" + one[17:24] + "C" + one[25:]
+    one = one[:16] + "G" + one[17:24] + "T" + one[25:]
+    found = repeated_spans.remove_repeated_passages(spark.createDataFrame([(1, one), (2, other)], "doc_id long, text string"))
+    assert {r.doc_id: bytes(r.kept).decode() for r in found.collect()} == {1: one, 2: other}
+
+
+def test_equal_ranks_are_confirmed():
+    rows = repeated_spans._settle([(doc, False, tuple(np.array([v], np.uint64) for v in (5, 7, check)))
+                                   for doc, check in ((1, 3), (2, 4), (3, 3))], ["anchor", "content", "check"])
+    assert rows["settled"].tolist() == [False, False, True]
+
+
 def test_byte_pairs(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     peer = tiktoken.Encoding("peer", pat_str=byte_pairs.PATTERN, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
