@@ -3,7 +3,7 @@
 Features are hashed runs of one to three lower-case characters, with everything that is not a letter
 read as a space. They weigh log(1 + count) times the inverse document frequency, counted over all
 documents that may be learned from. The classifier is fitted on a bounded, repeatable sample of labelled
-documents by follow-the-regularised-leader, whose penalties keep most weights at zero, and its scores
+documents, in which every language has its part, by follow-the-regularised-leader, whose penalties keep most weights at zero, and its scores
 are then flattened or sharpened by a temperature chosen on documents that took no part in the fit.
 """
 
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import functools
 import sys
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.session import ship_package
@@ -95,13 +96,16 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, str]], idf: np.ndarray, rounds:
         lasso: float = 1e-3, ridge: float = 1e-3, seed: int = 7) -> LanguageModel:
     """Follow the regularised leader over the rows (indices, values, language), then set the temperature.
 
-    Every fifth row is kept for the temperature. Without rows the model knows no language.
+    Every fifth row of a language is kept for the temperature, so that each language is learned however few
+    rows it has. Without rows the model knows no language.
     """
     languages = sorted({language for _, _, language in rows})
     pull, squares = np.zeros((len(idf), len(languages))), np.zeros((len(idf), len(languages)))
     model = LanguageModel(languages, idf, np.zeros_like(pull))
-    learn = [r for i, r in enumerate(rows) if i % 5] or rows
-    held = [r for i, r in enumerate(rows) if i % 5 == 0]
+    learn, held, seen = [], [], Counter()
+    for row in rows:
+        seen[row[2]] += 1
+        (learn if seen[row[2]] % 5 else held).append(row)
     order = np.random.default_rng(seed)
     for _ in range(rounds if len(languages) > 1 else 0):
         for i in order.permutation(len(learn)):
@@ -145,22 +149,27 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                    sample: int = 4000) -> LanguageModel:
+                    sample: int = 4000, each: int = 50) -> LanguageModel:
     """Fit a model on the labelled rows of ``docs``.
 
-    Document frequencies cover all rows. The fit uses ``sample`` rows at most: those whose keys have the
-    smallest hashes. Rows without text, letters or language teach nothing.
+    Document frequencies cover all rows. The fit uses the ``sample`` rows with the smallest hashes, and of
+    every language at least the ``each`` rows with the smallest, so that rare languages are learned too. Rows
+    without text, letters or language teach nothing, and equal rows teach once.
     """
     ship_package(docs.sparkSession)
-    known = docs.select(F.xxhash64(F.col(key)).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull())
+    known = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("draw"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
+        F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     found = dict(known.select("text").mapInPandas(_document_frequencies, "feature int, texts long")
                  .groupBy("feature").agg(F.sum("texts")).collect())
     texts = found.pop(-1, 0)
     idf = np.log((1 + texts) / (1 + np.array([found.get(i, 0) for i in range(FEATURES)]))) + 1
     last = known.select("draw").orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
-    drawn = (known.where(F.col("draw") <= last).orderBy("draw", "text").limit(sample).select("text", "lang")
-             .mapInPandas(_features, "lang string, at binary, counts binary").collect() if last is not None else [])
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    own = (known.select("lang", "draw").withColumn("nth", nth).where(F.col("nth") <= each)
+           .groupBy("lang").agg(F.max("draw").alias("own")))
+    drawn = (known.join(F.broadcast(own), "lang").where(F.col("draw") <= F.greatest("own", F.lit(last)))
+             .dropDuplicates(["draw", "lang"]).orderBy("draw", "lang").select("text", "lang")
+             .mapInPandas(_features, "lang string, at binary, counts binary").collect())
     rows = []
     for row in drawn:
         counts = np.zeros(FEATURES)

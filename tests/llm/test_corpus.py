@@ -196,6 +196,18 @@ def test_languages(spark, docs, none):
     assert {r.language.lang_pred for r in languages.identify_languages(docs, unlearned).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Invented labels: syllables stand for languages, one of them with 8 of 1,000 documents.
+    draw = random.Random(2)
+    speak = lambda parts: " ".join("".join(draw.choices(parts, k=3)) for _ in range(12))
+    parts = {"xx": ["the", "ing", "er", "on"], "yy": ["sch", "ein", "ü", "ge"], "zz": ["ław", "czy", "ow", "prz"]}
+    langs = ["zz" if i % 125 == 7 else "xx" if i % 2 else "yy" for i in range(1000)]
+    table = spark.createDataFrame([(i, speak(parts[lang]), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    model = languages.learn_languages(table, sample=40)
+    scored = languages.identify_languages(table, model).collect()
+    assert all(r.language.lang_pred == r.lang and r.language.score > 0.5 for r in scored)
+
+
 def test_long_texts_count_like_short_ones(monkeypatch):
     text = "Ein langer Text mit vielen Wörtern, 42 Zahlen und Zeichen."
     whole = languages.ngram_counts(text)
