@@ -6,7 +6,7 @@ Five stages, each written as Parquet and read again by the next one:
 2. lines that came earlier in the corpus go
 3. of each group of near duplicates the document with the smallest key stays
 4. sources are mixed to their target weights; a document may be taken several times
-5. texts are encoded as token ids
+5. texts are encoded as token ids, and these decoded again
 """
 
 from __future__ import annotations
@@ -49,9 +49,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids, with its source and language."""
-    coded = Tokenizer(docs, default_ranks()).encode(docs.select("doc_id", "source", "lang", "text"))
-    return coded.select("doc_id", "source", "lang", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids")
+    """Each document's packed token ids and the digest of the text they decode to, with its source and language."""
+    coded = Tokenizer(docs, default_ranks()).encode_and_decode(docs.select("doc_id", "source", "lang", "text"))
+    return coded.select("doc_id", "source", "lang", F.floor(F.octet_length("tokens.token_ids") / 4).alias("n_tokens"),
+                        "tokens.token_ids", F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -59,7 +60,7 @@ STAGES = [
     ("line dedup", remove_repeated_lines),
     ("n-gram Jaccard join", remove_near_duplicates),
     ("mixing sources to target weights", mix_sources),
-    ("byte-level BPE encoding", encode),
+    ("byte-level BPE encoding and decoding", encode),
 ]
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from beatline.llm import (archives, byte_pairs, exact_copies, fingerprints, languages, licenses, mixing, near_lines,
                           repeated_spans, set_join)
 
@@ -181,6 +182,12 @@ def test_byte_pairs(docs, rows):
         assert one.decode(packed) == [text.encode()]
 
 
+def test_pipeline_decodes_what_it_encodes(spark, docs, rows):
+    coded = corpus_pipeline.encode(spark, docs, "").collect()
+    digest = lambda text: hashlib.sha256((text or "").encode()).hexdigest()
+    assert sorted(r.decoded_sha256 for r in coded) == sorted(digest(text) for _, text, *_ in rows)
+
+
 def test_languages(spark, docs, none):
     # Invented labels: two alphabets of syllables stand for two languages.
     draw = random.Random(1)
