@@ -179,7 +179,8 @@ def reconcile(exports: DataFrame, lines: DataFrame, rel: float = 1e-9) -> DataFr
     ``exports`` holds the export's own columns plus ``_ts``, ``_pid``, raw
     metrics ``_loss``, ``_recall``, ``_accuracy`` (NaN kept) and typed
     parameters. Identical export rows are checked once and fanned back out,
-    and when several lines match, the best verdict wins.
+    and when several lines match, the best verdict wins, then the smaller
+    experiment and trial id.
     """
     keys = exports.columns
     distinct = exports.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
@@ -207,7 +208,7 @@ def reconcile(exports: DataFrame, lines: DataFrame, rel: float = 1e-9) -> DataFr
                .otherwise(F.struct(F.lit(0).alias("rank"), F.lit("match").alias("status"))))
     scored = cand.withColumn("_v", verdict)
     best = scored.groupBy(*keys, "_copies").agg(
-        F.min_by(F.struct(F.col("_v.status").alias("status"), "experiment", "trial_id"), F.col("_v.rank")).alias("b"))
+        F.min(F.struct(F.col("_v.rank").alias("rank"), "experiment", "trial_id", F.col("_v.status").alias("status"))).alias("b"))
     fanned = best.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))))
     return fanned.select(*keys, F.col("b.experiment").alias("experiment"), F.col("b.trial_id").alias("trial_id"),
                          F.col("b.status").alias("status"))

@@ -33,7 +33,7 @@ WITH ex AS (
              ELSE 0 END AS verdict
     FROM ex LEFT JOIN logs l ON l.timestamp = ex.ts AND l.pid = ex.p
 ), best AS (
-    SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY verdict) AS rn FROM cand
+    SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY verdict, experiment, trial_id) AS rn FROM cand
 )
 SELECT export_file, experiment_tag, ts AS timestamp, p AS pid,
        experiment, trial_id,

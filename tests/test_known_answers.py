@@ -11,7 +11,7 @@ from beatline.operators import metrics, sampling, signals
 from beatline.operators.balance import class_weights
 from beatline.operators.neighbours import blocked_neighbours, class_neighbours, class_neighbours_approx
 from beatline.operators.oversampling import TooFewBeats, smote
-from beatline.operators.trials import prune_decisions
+from beatline.operators.trials import prune_decisions, reconcile
 from beatline.plans import balancing
 
 TARGETS = [0, 0, 0, 0, 0, 1, 1, 2]
@@ -239,3 +239,16 @@ def test_every_tied_neighbour_is_considered(spark):
     for block_rows in (2048, 9):
         found = class_neighbours(beats, 5, block_rows).where("beat_id = 100").orderBy("rank").collect()
         assert [r["neighbour_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
+def test_equally_good_matches_of_an_export_row_always_give_the_same_trial(spark):
+    config = "struct<hidden_size:bigint,dropout:double,num_blocks:bigint,num_heads:bigint,num_layers:bigint>"
+    line = lambda sweep, trial, recall: (7, 1, sweep, trial, 0.5, recall, 0.9, (32, 0.1, 2, None, None))
+    lines = spark.createDataFrame([line("b", "t1", 0.8), line("a", "t3", 0.8), line("a", "t2", 0.8), line("a", "t1", 0.7)],
+                                  f"timestamp long, pid int, experiment string, trial_id string, loss double, recall double, accuracy double, config {config}")
+    exports = spark.createDataFrame([("f", 7, 1, 0.5, 0.8, 0.9, 32, 0.1, 2, None, None)],
+                                    "export_file string, _ts long, _pid int, _loss double, _recall double, _accuracy double, "
+                                    "hidden_size long, dropout double, num_blocks long, num_heads long, num_layers long")
+    for parts in (1, 3, 4):
+        row = reconcile(exports, lines.repartition(parts, "trial_id", "experiment")).first()
+        assert (row["experiment"], row["trial_id"], row["status"]) == ("a", "t2", "match")
