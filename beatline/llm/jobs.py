@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import archives, exact_copies, fingerprints, languages, licenses, mixing, near_lines, repeated_spans, set_join
+from beatline.llm import archives, exact_copies, fingerprints, languages, licenses, mixing, near_lines, repeated_spans, set_join, toxicity
 from beatline.llm.byte_pairs import Tokenizer
 from beatline.llm.text import stored
 
@@ -88,3 +88,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.scan_licenses(_table(spark, folder, "documents")).select("doc_id", "source", "licenses")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model that has seen the labels of four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", toxicity.held_out())
+    labels = _table(spark, folder, "labels").where(~toxicity.held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).select("doc_id", "held_out", "toxicity.score")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
