@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import archives, exact_copies, fingerprints, languages, licenses, mixing, near_lines, repeated_spans, set_join, toxicity
+from beatline.llm import archives, exact_copies, fingerprints, languages, licenses, mixing, near_lines, ranked_search, repeated_spans, set_join, toxicity
 from beatline.llm.byte_pairs import Tokenizer
 from beatline.llm.text import stored
 
@@ -96,3 +96,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~toxicity.held_out())
     scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).select("doc_id", "held_out", "toxicity.score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
