@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import archives, exact_copies, fingerprints, languages, licenses, mixing, near_lines, ranked_search, repeated_spans, set_join, toxicity
+from beatline.llm import archives, exact_copies, fingerprints, languages, licenses, mixing, near_lines, phrases, ranked_search, repeated_spans, set_join, toxicity
 from beatline.llm.byte_pairs import Tokenizer
 from beatline.llm.text import stored
 
@@ -101,3 +102,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that best match the words of each benchmark item."""
     return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, folder, "documents").select("lang", "text"))
+
+
+def sql_text(name: str) -> str:
+    """The DuckDB statement stored beside these jobs as ``<name>.sql``."""
+    return (Path(__file__).parent / f"{name}.sql").read_text()

@@ -4,7 +4,6 @@ import math
 import random
 import re
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 
@@ -84,6 +83,6 @@ def test_queries_in_blocks_find_the_same(spark, small_root, monkeypatch):
 
 
 def test_benchmark_matches_equal_the_statement(spark, root, odd_root):
-    sql = (Path(ranked_search.__file__).parent / "benchmark_matches.sql").read_text()
+    sql = jobs.sql_text("benchmark_matches")
     for folder in (root, odd_root):
         assert_same_rows(jobs.benchmark_matches(spark, folder), sql, folder)
