@@ -33,9 +33,10 @@ _SPACE = r"\t\n\v\f\r "
 _ASCII = re.compile(rf"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^{_SPACE}A-Za-z0-9]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+""")
 _UNICODE = regex.compile(PATTERN)
 
-_TEXT_AT_ONCE = 4 << 20
+_TEXT_AT_ONCE = 2 << 20
 _PIECES_AT_ONCE = 20_000
-_PIECES_KEPT = 1_000_000
+#: Characters of the pieces that a worker remembers.
+_CHARACTERS_KEPT = 2 << 20
 _TOKENS_AT_ONCE = 500_000
 #: Every round of the query reads a piece whole, so longer ones would take quadratic time.
 _LONG_PIECE = 2_000
@@ -84,9 +85,10 @@ class Coder:
         self.ranks = ranks
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pieces: dict[str, bytes] = {}
+        self.kept = 0
         pairs = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         # Bytes are kept as the characters with the same numbers, so that text functions apply to them.
         self._load("merges", dict(zip(("head", "tail", "merged"), np.array(pairs, np.int32).reshape(-1, 3).T)))
         self._load("vocabulary", {"token": np.array(list(ranks.values()), np.int32),
@@ -154,9 +156,13 @@ class Coder:
                 group.append(split_text(texts[at]))
                 held += len(texts[at])
                 at += 1
-            if len(self.pieces) > _PIECES_KEPT:
-                self.pieces.clear()
-            self._learn(list(set().union(*group).difference(self.pieces)))
+            needed = set().union(*group)
+            if self.kept > _CHARACTERS_KEPT:  # those that come again now are the common ones
+                self.pieces = {piece: self.pieces[piece] for piece in needed.intersection(self.pieces)}
+                self.kept = sum(map(len, self.pieces))
+            new = list(needed.difference(self.pieces))
+            self._learn(new)
+            self.kept += sum(map(len, new))
             done += [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in group]
         return done
 

@@ -27,10 +27,11 @@ from beatline.llm.text import content, stored
 from beatline.session import ship_package
 
 _CHUNK_TOKENS = 1 << 20
+_ROWS_AT_ONCE = 1 << 17
 #: Size of the bitmaps that candidates must pass, as a power of two.
 _MAP_BITS = 27
 #: Candidates of one trie.
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 500_000
 
 #: A to Z in lower case; marks that end a piece become 255, which UTF-8 never has, and tabs become spaces.
 _BYTES = bytes(b + 32 if 65 <= b <= 90 else 255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b for b in range(256))
@@ -133,7 +134,7 @@ def _count_buckets(batches: Iterator[pd.DataFrame], bitmaps: list[np.ndarray], w
     for tokens, codes in _opened(batches):
         held.append(_phrases(tokens, codes, bitmaps, words)[1])
         size += len(held[-1])
-        if size > 4 * _CHUNK_TOKENS:
+        if size > 2 * _CHUNK_TOKENS:
             yield counted(held)
             held, size = [], 0
     if size:
@@ -166,28 +167,21 @@ def _bitmap(chunks: DataFrame, bitmaps: list[np.ndarray], words: int, least: int
 
 
 def _candidates(batches: Iterator[pd.DataFrame], bitmaps: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-    """The word hashes of all phrases that pass the bitmaps, once each in every few chunks."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    size = 0
-
-    def distinct() -> pd.DataFrame:
-        phrases, rows = np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])
-        rows = rows[np.unique(phrases, return_index=True)[1]].view(np.int64)
-        return pd.DataFrame(rows, columns=["first", "second", "third"])
-
+    """The word hashes of all phrases that pass the bitmaps, once each."""
+    phrases, rows = np.zeros(0, np.uint64), np.zeros((0, 3), np.uint64)
     for tokens, codes in _opened(batches):
         for words in (2, 3):
-            at, phrases = _phrases(tokens, codes, bitmaps, words)
-            once = np.unique(phrases, return_index=True)[1]
-            at = at[once]
+            at, found = _phrases(tokens, codes, bitmaps, words)
+            found, once = np.unique(found, return_index=True)
+            place = np.minimum(np.searchsorted(phrases, found), max(len(phrases) - 1, 0))
+            fresh = phrases[place] != found if len(phrases) else np.ones(len(found), bool)
+            found, at = found[fresh], at[once[fresh]]
             third = codes[tokens[at + 2]] if words == 3 else np.zeros(len(at), np.uint64)
-            held.append((phrases[once], np.stack([codes[tokens[at]], codes[tokens[at + 1]], third], 1)))
-            size += len(at)
-        if size > 2 * _CHUNK_TOKENS:
-            yield distinct()
-            held, size = [], 0
-    if size:
-        yield distinct()
+            place = np.searchsorted(phrases, found)
+            phrases = np.insert(phrases, place, found)
+            rows = np.insert(rows, place, np.stack([codes[tokens[at]], codes[tokens[at + 1]], third], 1), axis=0)
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        yield pd.DataFrame(rows[start:start + _ROWS_AT_ONCE].view(np.int64), columns=["first", "second", "third"])
 
 
 def _swap(masks: np.ndarray, turn: np.ndarray) -> np.ndarray:
@@ -290,7 +284,9 @@ def _counted(chunks: DataFrame, phrases: np.ndarray, least: int) -> DataFrame:
         for tokens, codes in _opened(batches):
             times += sent.value.count(tokens, codes)
         some = np.flatnonzero(times)
-        yield pd.DataFrame({"phrase": some, "a": times[some]})
+        for start in range(0, len(some), _ROWS_AT_ONCE):
+            part = some[start:start + _ROWS_AT_ONCE]
+            yield pd.DataFrame({"phrase": part, "a": times[part]})
 
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -213,8 +213,11 @@ def _links(rows: DataFrame, families: DataFrame, described: DataFrame, n: int, p
         "node", "component", F.explode(F.when(F.col("total") <= TILE, F.array(name(zero, zero, zero, zero))).otherwise(meets)).alias("tile")),
         "ngram_tiles")
     wanted = broadcast_if_small(families.select(F.col("node").alias("id")))
-    sets = stored(rows.join(wanted, "id", "left_semi").mapInPandas(lambda b: _bitmaps(b, n), "id long, runs binary")
-                  .dropDuplicates(["id", "runs"]), "ngram_runs")
+    texts = rows.join(wanted, "id", "left_semi")
+    # Only rows that share their key with others can repeat, so only they are compared and shuffled here.
+    again = broadcast_if_small(described.where("id is not null").groupBy("id").count().where("count > 1").select("id"))
+    texts = texts.join(again, "id", "left_anti").unionByName(texts.join(again, "id", "left_semi").dropDuplicates(["id", "text"]))
+    sets = stored(texts.mapInPandas(lambda b: _bitmaps(b, n), "id long, runs binary"), "ngram_runs")
 
     def walk(tile: pd.DataFrame) -> pd.DataFrame:
         links = walk_links(tile["id"].to_numpy(), [np.frombuffer(r, np.uint64) for r in tile["runs"]], percent)

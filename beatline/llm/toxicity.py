@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.llm.text import content, stored
+from beatline.llm.text import content, stored, unit_draw
 from beatline.session import ship_package
 
 #: Shortest stem that any ending may follow, longest stem, and shortest term in which a misspelling counts.
@@ -303,14 +303,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """Fit a model on the documents that ``labels`` (key, 0 or 1) names.
 
     Terms, their evidence and the regression are learned from at most ``sample`` documents of either label,
-    those with the smallest hashes, of which near copies count once. Null labels and null keys teach nothing. Without documents of both labels
+    drawn by hashes of their keys, of which near copies count once. Null labels and null keys teach nothing. Without documents of both labels
     the model has no terms, and every text gets the share of toxic labels.
     """
     ship_package(docs.sparkSession)
     known = labels.select(F.col(key).alias("id"), (F.col(toxic) == 1).alias("toxic")).where("id is not null and toxic is not null")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    # A draw thins the labels out first, so that no task ranks all of them.
+    share = F.coalesce(*[F.when(F.col("toxic") == label, F.lit(2 * sample / n)) for label, n in sizes.items()], F.lit(1.0))
     nth = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id"))
-    drawn = known.withColumn("nth", nth).where(F.col("nth") <= sample).select("id", "toxic")
+    drawn = known.where(unit_draw("sample", F.col("id")) < share).withColumn("nth", nth).where(F.col("nth") <= sample).select("id", "toxic")
     rows = docs.select(F.col(key).alias("id"), content(F.col(text)).alias("text")).join(F.broadcast(drawn), "id")
     rows = rows.withColumn("likeness", _likeness(F.col("text"))).dropDuplicates(["toxic", "likeness"])
     rows = stored(rows.select("text", "toxic").repartition(16), "toxicity_sample")
