@@ -26,6 +26,16 @@ def source_key(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
 
 
+def data_state(spark: SparkSession, root: str, tables: list[str]) -> str:
+    """A short name that changes whenever a file of these tables does: its name, size or time of change."""
+    seen = []
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        seen += [f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(path)]
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
