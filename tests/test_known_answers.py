@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from beatline.functions.columns import first_argmax, row_cross_entropy
 from beatline.operators import metrics, sampling, signals
 from beatline.operators.balance import class_weights
-from beatline.operators.neighbours import blocked_neighbours, class_neighbours, class_neighbours_approx
+from beatline.operators.neighbours import (blocked_neighbours, boxed, boxes_within_reach, class_neighbours,
+                                            class_neighbours_approx)
 from beatline.operators.oversampling import TooFewBeats, smote
 from beatline.operators.trials import prune_decisions, reconcile
 from beatline.plans import balancing
@@ -252,3 +253,27 @@ def test_equally_good_matches_of_an_export_row_always_give_the_same_trial(spark)
     for parts in (1, 3, 4):
         row = reconcile(exports, lines.repartition(parts, "trial_id", "experiment")).first()
         assert (row["experiment"], row["trial_id"], row["status"]) == ("a", "t2", "match")
+
+
+def test_boxes_rule_out_most_pairs_and_no_neighbour(spark):
+    draw = np.random.default_rng(6)
+    # One class has most beats and lies in clusters; another is tiny, and a third has one beat.
+    centres = draw.normal(size=(40, 12)) * 6
+    signals = np.concatenate([centres[draw.integers(0, 40, 4000)] + draw.normal(size=(4000, 12)), draw.normal(size=(8, 12))]).astype(np.float32)
+    signals[100:140] = signals[99]
+    labels = [0] * 4000 + [1] * 7 + [2]
+    beats = spark.createDataFrame([(i, s.tolist(), c) for i, (s, c) in enumerate(zip(signals, labels))], "beat_id long, signal array<float>, target long")
+    expected = set()
+    x = signals.astype(np.float64)
+    for i in range(len(x)):
+        mates = np.array([j for j in ((range(4000) if i < 4000 else range(4000, 4007) if i < 4007 else [])) if j != i], int)
+        distance = np.sqrt(((x[mates] - x[i]) ** 2).sum(1))
+        expected |= {(i, rank, int(mates[at])) for rank, at in enumerate(np.lexsort((mates, distance))[:5], 1)}
+    found = class_neighbours(beats, 5, block_rows=300, box_rows=100)
+    assert {(r.beat_id, r.rank, r.neighbour_id) for r in found.collect()} == expected
+    placed = boxed(beats, 100)
+    reach = found.where("rank = 5").select("beat_id", F.col("distance").alias("reach"))
+    crowd = {r.box: r["count"] for r in placed.groupBy("box").count().collect()}
+    compared = sum(crowd[r.box] + sum(crowd[b] for b in r.others) for r in boxes_within_reach(placed, reach).collect())
+    assert compared < 0.15 * 4000**2
+    assert class_neighbours(beats.limit(0)).count() == 0
