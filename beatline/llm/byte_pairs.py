@@ -33,6 +33,7 @@ _SPACE = r"\t\n\v\f\r "
 _ASCII = re.compile(rf"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^{_SPACE}A-Za-z0-9]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+""")
 _UNICODE = regex.compile(PATTERN)
 
+_ROWS_AT_ONCE = 1_000
 _TEXT_AT_ONCE = 2 << 20
 _PIECES_AT_ONCE = 20_000
 #: Characters of the pieces that a worker remembers.
@@ -212,8 +213,9 @@ class Tokenizer:
 
         def encode_and_decode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for batch in texts:
-                ids = _coder(name, sent.value).encode(batch.tolist())
-                yield pd.DataFrame({"token_ids": ids, "decoded": _coder(name, sent.value).decode(ids)}, dtype=object)
+                for start in range(0, len(batch), _ROWS_AT_ONCE):
+                    ids = _coder(name, sent.value).encode(batch.iloc[start:start + _ROWS_AT_ONCE].tolist())
+                    yield pd.DataFrame({"token_ids": ids, "decoded": _coder(name, sent.value).decode(ids)}, dtype=object)
 
         self._encode, self._decode = F.pandas_udf(encode, "binary"), F.pandas_udf(decode, "binary")
         self._both = F.pandas_udf(encode_and_decode, "token_ids binary, decoded binary")

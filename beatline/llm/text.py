@@ -53,11 +53,21 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+#: Rows that a Python step gets at once. Texts are long: Spark's default of 10,000 takes 100 MB and more per worker.
+BATCH_ROWS = 1_000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write the rows to a new table in the shared folder and read them back.
 
     Later steps start from the files, so a lost executor costs only the tasks it ran.
     """
-    path = fresh_dir(df.sparkSession, "corpus", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, usual = fresh_dir(spark, "corpus", name), spark.conf.get(_BATCH)
+    spark.conf.set(_BATCH, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH, usual)
+    return spark.read.schema(df.schema).parquet(path)
