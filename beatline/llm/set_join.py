@@ -115,11 +115,6 @@ def _describe(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator
                             "keys": [part_keys(s, bands) for s in sets]})
 
 
-def _bitmaps(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
-    for batch in _few(batches):
-        yield pd.DataFrame({"id": batch["id"], "runs": [shingles(t, n).tobytes() for t in batch["text"]]})
-
-
 def _bitmap(runs: np.ndarray) -> np.ndarray:
     bits = np.zeros(_BITS, np.uint8)
     bits[(runs % np.uint64(_BITS)).astype(np.int64)] = 1
@@ -212,18 +207,17 @@ def _links(rows: DataFrame, families: DataFrame, described: DataFrame, n: int, p
     dealt = stored(placed.join(total, "component").select(
         "node", "component", F.explode(F.when(F.col("total") <= TILE, F.array(name(zero, zero, zero, zero))).otherwise(meets)).alias("tile")),
         "ngram_tiles")
-    wanted = broadcast_if_small(families.select(F.col("node").alias("id")))
-    texts = rows.join(wanted, "id", "left_semi")
     # Only rows that share their key with others can repeat, so only they are compared and shuffled here.
     again = broadcast_if_small(described.where("id is not null").groupBy("id").count().where("count > 1").select("id"))
-    texts = texts.join(again, "id", "left_anti").unionByName(texts.join(again, "id", "left_semi").dropDuplicates(["id", "text"]))
-    sets = stored(texts.mapInPandas(lambda b: _bitmaps(b, n), "id long, runs binary"), "ngram_runs")
+    texts = rows.join(again, "id", "left_anti").unionByName(rows.join(again, "id", "left_semi").dropDuplicates(["id", "text"]))
 
     def walk(tile: pd.DataFrame) -> pd.DataFrame:
-        links = walk_links(tile["id"].to_numpy(), [np.frombuffer(r, np.uint64) for r in tile["runs"]], percent)
+        links = walk_links(tile["id"].to_numpy(), [shingles(t, n) for t in tile.pop("text")], percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return sets.join(dealt, F.col("id") == F.col("node")).groupBy("component", "tile").applyInPandas(walk, "a long, b long")
+    # Texts go to their tiles and are cut there: compressed, they take far less disk than their n-grams.
+    placed_texts = texts.join(broadcast_if_small(dealt), F.col("id") == F.col("node")).select("id", "text", "component", "tile")
+    return placed_texts.groupBy("component", "tile").applyInPandas(walk, "a long, b long")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
