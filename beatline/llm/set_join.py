@@ -1,10 +1,11 @@
 """Join documents whose sets of word n-grams have a Jaccard similarity above a bound, without missing a pair.
 
 1. Documents with the same set are one member from here on.
-2. Two sets above the bound differ in few n-grams. If the n-grams are dealt by hash over more parts than
-   that number, at least one part is the same in both. Every member emits one key for each of its parts, so
-   only members with an equal part can be linked; they form a family.
-3. Families are cut into tiles of similar set size. In a tile, hashed bitmaps are compared first: the bits
+2. All n-grams are counted in hash buckets of a fixed number, which puts them in one order, rare ones first. Two
+   sets above the bound share an n-gram among the first few of each, since they cannot differ in all of them. Every
+   member emits only these as keys, and members with a common key form a family. Widely quoted passages come last
+   in the order, so they join no families.
+3. Families hold only sets of similar size, and large ones are cut into tiles. In a tile, hashed bitmaps are compared first: the bits
    that one set has and the other lacks bound the overlap from above. Pairs that pass are decided by
    intersecting their sorted n-grams. A tile walks from link to link, compares only members that it has not
    reached yet, and reports the links it walked, which is enough to keep every component together.
@@ -14,7 +15,6 @@ from __future__ import annotations
 
 import bisect
 import hashlib
-import math
 import re
 import string
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.components import connected_components
@@ -32,6 +32,9 @@ from beatline.session import ship_package
 _WORDS = re.compile(WORD)
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _BITS = 1024
+#: Hash buckets in which n-grams are counted. Their number sets no bound on the corpus; it only makes the order finer.
+_BUCKETS = 1 << 20
+_SLICE = 1 << 12
 #: Members of a tile side.
 TILE = 512
 
@@ -64,39 +67,15 @@ class Bands:
             self.starts.append(self.starts[-1] * 100 // self.percent + 1)
         return bisect.bisect_right(self.starts, size) - 1
 
-    def parts(self, band: int) -> tuple[int, int]:
-        """Number of parts if the larger of two sets is in this band, and how many of them a set may leave empty.
 
-        There is one part more than the n-grams in which the sets can differ plus the empty parts allowed, so
-        two sets share a part that is not empty unless both leave more than that empty.
-        """
-        while len(self.starts) < band + 2:
-            self.starts.append(self.starts[-1] * 100 // self.percent + 1)
-        least = 2 * (self.starts[band + 1] - 1) * (100 - self.percent) // (100 + self.percent) + 1
-        expected = least * math.exp(-self.starts[band] * self.percent / 100 / least) if least > 1 else 0
-        spare = int(expected + 2 * math.sqrt(expected))
-        return least + spare, spare
-
-
-def part_keys(runs: np.ndarray, bands: Bands) -> np.ndarray:
-    """Keys of which two sets share at least one if their similarity reaches the bound."""
-    if not len(runs):
-        return np.zeros(0, np.int64)
-    own, mixed, found, sparse = bands.of(len(runs)), _mix(runs), [], False
-    # Sums of 32-bit halves stay exact in double precision.
-    halves = [(mixed & np.uint64(0xFFFFFFFF)).astype(float), (mixed >> np.uint64(32)).astype(float)]
-    for band in (own, own + 1):
-        count, spare = bands.parts(band)
-        part = (runs % np.uint64(count)).astype(np.int64)
-        low, high = (np.bincount(part, h, count).astype(np.uint64) for h in halves)
-        name = np.arange(count, dtype=np.uint64) + np.uint64(band << 32)
-        filled = np.bincount(part, minlength=count) > 0
-        found.append(_mix(_mix(low + name) + high)[filled])
-        sparse |= count - filled.sum() > spare
-    if sparse:
-        # The parts that two such sets share may all be empty; they also share one of their smallest n-grams.
-        found.append(_mix(runs[:len(runs) - -(-len(runs) * bands.percent // 100) + 1]))
-    return np.unique(np.concatenate(found)).view(np.int64)
+def rarest(runs: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams of which two sets share at least one if their similarity reaches the bound.
+
+    Such sets have ``percent`` of either in common, so the first ones of each, in any common order, must meet.
+    """
+    first = len(runs) - -(-len(runs) * percent // 100) + 1 if len(runs) else 0
+    # Equal ranks keep the order of the hashes.
+    return runs[np.argsort(ranks[runs % np.uint64(_BUCKETS)], kind="stable")[:first]].view(np.int64)
 
 
 def _few(batches: Iterator[pd.DataFrame], rows: int = 250) -> Iterator[pd.DataFrame]:
@@ -106,13 +85,32 @@ def _few(batches: Iterator[pd.DataFrame], rows: int = 250) -> Iterator[pd.DataFr
             yield batch.iloc[start:start + rows]
 
 
-def _describe(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator[pd.DataFrame]:
-    bands = Bands(percent)
+def _count(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
+    """Partial counts of the buckets, in slices."""
+    counts = np.zeros(_BUCKETS, np.int64)
+    for batch in batches:
+        for text in batch["text"]:
+            np.add.at(counts, (shingles(text, n) % np.uint64(_BUCKETS)).astype(np.int64), 1)
+    yield pd.DataFrame({"slice": np.arange(_BUCKETS // _SLICE), "counts": list(counts.reshape(-1, _SLICE))})
+
+
+def _bucket_ranks(rows: DataFrame, n: int) -> np.ndarray:
+    """How frequent the n-grams of each bucket are, in steps of 9 %: one byte for each, whatever the corpus."""
+    counts = (rows.select("text").mapInPandas(lambda b: _count(b, n), "slice int, counts array<long>")
+              .select("slice", F.posexplode("counts").alias("at", "count")).where("count > 0")
+              .groupBy((F.col("slice") * _SLICE + F.col("at")).alias("bucket")).agg(F.sum("count").alias("count"))
+              .select("bucket", F.least(F.lit(255), F.floor(8 * F.log2(F.col("count") + 1))).cast("int").alias("rank")))
+    found, ranks = counts.toPandas(), np.zeros(_BUCKETS, np.uint8)
+    ranks[found["bucket"]] = found["rank"]
+    return ranks
+
+
+def _describe(batches: Iterator[pd.DataFrame], ranks: np.ndarray, n: int, percent: int) -> Iterator[pd.DataFrame]:
     for batch in _few(batches):
         sets = [shingles(t, n) for t in batch["text"]]
         yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets],
                             "content": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                            "keys": [part_keys(s, bands) for s in sets]})
+                            "keys": [rarest(s, ranks, percent) for s in sets]})
 
 
 def _bitmaps(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
@@ -162,20 +160,28 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(F.col(key).cast("long").alias("id"), content(F.col(text)).alias("text"))
-    described = stored(rows.mapInPandas(lambda b: _describe(b, n, percent),
+    ranks = spark.sparkContext.broadcast(_bucket_ranks(rows, n))
+    described = stored(rows.mapInPandas(lambda b: _describe(b, ranks.value, n, percent),
                                         "id long, n_shingles long, content binary, keys array<long>"), "ngram_sets")
     members = stored(described.where("n_shingles > 0 and id is not null").groupBy("content", "n_shingles")
                      .agg(F.min("id").alias("member")), "ngram_members")
 
-    # One shuffle by key serves both the smallest member of each key and the join with it.
-    # Exact copies are left out by their narrow keys, so that the long lists of parts need no shuffle of their own.
+    # Exact copies are left out by their narrow keys, so that the lists of keys need no shuffle of their own.
     copies = (described.where("id is not null").select("id", "content").join(members.select("member", "content"), "content")
               .where("id <> member").select("id", "content").distinct())
     keys = (described.where("id is not null").join(broadcast_if_small(copies), ["id", "content"], "left_anti")
-            .select(F.col("id").alias("member"), F.explode("keys").alias("part")).repartition("part"))
-    lowest = keys.groupBy("part").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low < high")
-    alike = keys.join(lowest.select("part", "low"), "part").where("member <> low").select(
-        F.col("member").alias("a"), F.col("low").alias("b")).distinct()
+            .select("id", _band(described, percent).alias("own"), "keys"))
+    # A set looks for partners in its own size band and as the smaller one in the next.
+    side = F.explode(F.array(F.struct(F.col("own").alias("band"), F.lit(True).alias("larger")),
+                             F.struct((F.col("own") + 1).alias("band"), F.lit(False).alias("larger"))))
+    # Narrow rows: this shuffle is the largest of the join, and serves both the smallest member and the join with it.
+    keys = (keys.select("id", side.alias("side"), "keys").select("id", "side", F.explode("keys").alias("run"))
+            .select("id", (F.col("side.band") * 2 + F.col("side.larger").cast("int")).alias("side"),
+                    F.xxhash64("run", "side.band").alias("key")).repartition("key"))
+    lowest = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max(F.col("side") % 2).alias("larger"))
+              .where("low < high and larger = 1").select("key", "low"))
+    member = lambda key: F.struct(F.floor(F.col("side") / 2).cast("int").alias("band"), F.col(key).alias("id"))
+    alike = keys.join(lowest, "key").where("id <> low").select(member("id").alias("a"), member("low").alias("b")).distinct()
     families = stored(connected_components(alike), "ngram_families")
 
     found = connected_components(_links(rows, families, described, n, percent))
@@ -186,33 +192,23 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
 
 
+def _band(described: DataFrame, percent: int) -> Column:
+    """The size band of each set."""
+    bands = Bands(percent)
+    bands.of(described.agg(F.max("n_shingles")).first()[0] or 1)
+    return F.size(F.filter(F.array(*map(F.lit, bands.starts)), lambda start: start <= F.col("n_shingles")))
+
+
 def _links(rows: DataFrame, families: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
     """True links within families, from tiles of similar set size."""
-    bands = Bands(percent)
-    top = described.agg(F.max("n_shingles")).first()[0] or 1
-    bands.of(top)
-    starts = F.array(*map(F.lit, bands.starts))
-    sizes = described.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
-    placed = (families.join(sizes, F.col("node") == F.col("id"))
-              .select("node", "component", F.size(F.filter(starts, lambda s: s <= F.col("n_shingles"))).alias("band")))
-    crowd = placed.groupBy("component", "band").agg(F.count(F.lit(1)).alias("crowd"))
-    total = crowd.groupBy("component").agg(F.sum("crowd").alias("total"), F.map_from_entries(
-        F.collect_list(F.struct("band", F.ceil(F.col("crowd") / TILE).cast("int").alias("tiles")))).alias("tiles"))
-    tiles = lambda band: F.coalesce(F.element_at("tiles", band), F.lit(0))
-    own = F.pmod(F.xxhash64("node"), tiles(F.col("band"))).cast("int")
-    # A tile meets every tile of its own band and of the next one; small families are one tile.
-    name = lambda a, i, b, j: F.struct(a.alias("a"), i.alias("i"), b.alias("b"), j.alias("j"))
-    upto = lambda count: F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
-    band = F.col("band")
-    meets = F.concat(
-        F.transform(upto(tiles(band)), lambda j: name(band, F.least(own, j), band, F.greatest(own, j))),
-        F.transform(upto(tiles(band + 1)), lambda j: name(band, own, band + 1, j)),
-        F.transform(upto(tiles(band - 1)), lambda j: name(band - 1, j, band, own)))
-    zero = F.lit(0)
-    dealt = stored(placed.join(total, "component").select(
-        "node", "component", F.explode(F.when(F.col("total") <= TILE, F.array(name(zero, zero, zero, zero))).otherwise(meets)).alias("tile")),
-        "ngram_tiles")
-    wanted = broadcast_if_small(families.select(F.col("node").alias("id")))
+    tiles = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    # A tile meets every tile of its family.
+    meets = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
+                        lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
+    dealt = stored(families.join(tiles, "component").select("node", "component", F.explode(meets).alias("tile"))
+                   .select(F.col("node.id").alias("node"), "component", "tile"), "ngram_tiles")
+    wanted = broadcast_if_small(families.select("node.id").distinct())
     texts = rows.join(wanted, "id", "left_semi")
     # Only rows that share their key with others can repeat, so only they are compared and shuffled here.
     again = broadcast_if_small(described.where("id is not null").groupBy("id").count().where("count > 1").select("id"))

@@ -295,12 +295,14 @@ def test_archives(spark):
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90])
-def test_sets_above_the_bound_share_a_part(percent):
+def test_sets_above_the_bound_share_one_of_their_rarest_runs(percent):
     random, bands = np.random.default_rng(percent), set_join.Bands(percent)
+    ranks = random.integers(0, 9, set_join._BUCKETS).astype(np.uint8)
     draw = lambda n: random.integers(0, 2**63, n).astype(np.uint64)
     for size in np.exp(random.uniform(0, 6, 3000)).astype(int):
         both, changed = draw(size), int(size * (100 - percent) / percent)
         own = random.integers(0, changed + 1)
         a, b = np.unique(np.append(both, draw(own))), np.unique(np.append(both, draw(changed - own)))
-        assert np.intersect1d(set_join.part_keys(a, bands), set_join.part_keys(b, bands)).size
-        assert len(set_join.part_keys(a, bands)) <= 4 * len(a) + 4
+        assert np.intersect1d(set_join.rarest(a, ranks, percent), set_join.rarest(b, ranks, percent)).size
+        assert len(set_join.rarest(a, ranks, percent)) <= len(a) * (100 - percent) / 100 + 1
+        assert abs(bands.of(len(a)) - bands.of(len(b))) <= 1
