@@ -98,11 +98,18 @@ def _bucket_ranks(rows: DataFrame, n: int) -> np.ndarray:
     """How frequent the n-grams of each bucket are, in steps of 9 %: one byte for each, whatever the corpus."""
     counts = (rows.select("text").mapInPandas(lambda b: _count(b, n), "slice int, counts array<long>")
               .select("slice", F.posexplode("counts").alias("at", "count")).where("count > 0")
-              .groupBy((F.col("slice") * _SLICE + F.col("at")).alias("bucket")).agg(F.sum("count").alias("count"))
-              .select("bucket", F.least(F.lit(255), F.floor(8 * F.log2(F.col("count") + 1))).cast("int").alias("rank")))
-    found, ranks = counts.toPandas(), np.zeros(_BUCKETS, np.uint8)
-    ranks[found["bucket"]] = found["rank"]
-    return ranks
+              .groupBy("slice", "at").agg(F.sum("count").alias("count"))
+              .select("slice", "at", F.least(F.lit(255), F.floor(8 * F.log2(F.col("count") + 1))).cast("int").alias("rank")))
+
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        ranks = np.zeros(_SLICE, np.uint8)
+        ranks[part["at"]] = part["rank"]
+        return pd.DataFrame({"slice": part["slice"].iloc[:1], "ranks": [ranks.tobytes()]})
+
+    ranks = np.zeros((_BUCKETS // _SLICE, _SLICE), np.uint8)
+    for row in counts.groupBy("slice").applyInPandas(pack, "slice int, ranks binary").collect():
+        ranks[row["slice"]] = np.frombuffer(row["ranks"], np.uint8)
+    return ranks.ravel()
 
 
 def _describe(batches: Iterator[pd.DataFrame], ranks: np.ndarray, n: int, percent: int) -> Iterator[pd.DataFrame]:
