@@ -14,7 +14,6 @@ import base64
 import heapq
 import re
 from collections.abc import Iterator
-from contextlib import closing
 
 import duckdb
 import numpy as np
@@ -38,7 +37,7 @@ _ROWS_AT_ONCE = 1_000
 _TEXT_AT_ONCE = 2 << 20
 _PIECES_AT_ONCE = 20_000
 #: Characters of the pieces that a worker remembers.
-_CHARACTERS_KEPT = 2 << 20
+_CHARACTERS_KEPT = 8 << 20
 _TOKENS_AT_ONCE = 500_000
 #: Every round of the query reads a piece whole, so longer ones would take quadratic time.
 _LONG_PIECE = 2_000
@@ -96,10 +95,6 @@ class Coder:
         self._load("vocabulary", {"token": np.array(list(ranks.values()), np.int32),
                                   "characters": [t.decode("latin-1") for t in ranks]})
 
-    def close(self) -> None:
-        self.db.close()
-        self.pieces = {}
-
     def _load(self, name: str, columns: dict) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
@@ -191,32 +186,36 @@ class Coder:
         return done
 
 
-class Tokenizer:
-    """Column functions for one vocabulary, which is sent to the executors once.
+_CODERS: dict[str, Coder] = {}
+
 
-    Every task has a coder of its own and closes it at its end: workers live on, and later steps need the memory.
-    """
+def _coder(name: str, ranks: dict[bytes, int]) -> Coder:
+    """This Python worker's coder for the vocabulary that was sent under ``name``."""
+    if name not in _CODERS:
+        _CODERS[name] = Coder(ranks)
+    return _CODERS[name]
+
+
+class Tokenizer:
+    """Column functions for one vocabulary, which is sent to the executors once."""
 
     def __init__(self, docs: DataFrame, ranks_path: str):
         ship_package(docs.sparkSession)
-        sent = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+        sent, name = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path)), ranks_path
 
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            with closing(Coder(sent.value)) as coder:
-                for batch in texts:
-                    yield pd.Series(coder.encode(batch.tolist()), dtype=object)
+            for batch in texts:
+                yield pd.Series(_coder(name, sent.value).encode(batch.tolist()), dtype=object)
 
         def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            with closing(Coder(sent.value)) as coder:
-                for batch in ids:
-                    yield pd.Series(coder.decode(batch.tolist()), dtype=object)
+            for batch in ids:
+                yield pd.Series(_coder(name, sent.value).decode(batch.tolist()), dtype=object)
 
         def encode_and_decode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            with closing(Coder(sent.value)) as coder:
-                for batch in texts:
-                    for start in range(0, len(batch), _ROWS_AT_ONCE):
-                        ids = coder.encode(batch.iloc[start:start + _ROWS_AT_ONCE].tolist())
-                        yield pd.DataFrame({"token_ids": ids, "decoded": coder.decode(ids)}, dtype=object)
+            for batch in texts:
+                for start in range(0, len(batch), _ROWS_AT_ONCE):
+                    ids = _coder(name, sent.value).encode(batch.iloc[start:start + _ROWS_AT_ONCE].tolist())
+                    yield pd.DataFrame({"token_ids": ids, "decoded": _coder(name, sent.value).decode(ids)}, dtype=object)
 
         self._encode, self._decode = F.pandas_udf(encode, "binary"), F.pandas_udf(decode, "binary")
         self._both = F.pandas_udf(encode_and_decode, "token_ids binary, decoded binary")
