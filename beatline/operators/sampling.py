@@ -110,6 +110,22 @@ def split_exact(df: DataFrame, fraction: float, seed: str | int, key: str = "bea
     return ranked.withColumn("part", part).drop("pos", "group_rows")
 
 
+def deal_groups(df: DataFrame, group: str, folds: int = 5, seed: str | int = 0, buckets: int | None = None) -> DataFrame:
+    """``group, n, fold``: whole groups of rows dealt into folds of nearly equal size.
+
+    Groups are dealt in turn, the largest first and equal ones in seeded order. The sizes of two folds
+    then differ by at most the largest group, and no fold is empty: with fewer groups than ``folds``,
+    each group is a fold. A null group is a group like any other.
+    """
+    if folds < 1:
+        raise ValueError("there must be at least one fold")
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    # The draw lies in [0, 1) and sizes are whole, so it only orders groups of equal size.
+    turn = F.coalesce(uniform(f"{seed}:deal", F.col(group)), F.lit(0.0)) - F.col("n")
+    dealt = ordered_positions(sizes.withColumn("_turn", turn), "_turn", [group], buckets=buckets, out="_place")
+    return dealt.select(group, "n", (F.col("_place") % F.least(F.lit(folds), F.col("group_rows"))).cast("int").alias("fold"))
+
+
 def assign_batches(df: DataFrame, size: int = 32, shuffle: bool = False, epoch: int = 0, seed: str | int = 0,
                    drop_last: bool = False, key: str = "beat_id", by: Sequence[str] = (),
                    extra_order: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
