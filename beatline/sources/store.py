@@ -15,7 +15,10 @@ import hashlib
 import re
 import uuid
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{12})-([0-9a-f]+)$")
@@ -36,6 +39,14 @@ def data_state(spark: SparkSession, root: str, tables: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
 
 
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder that jobs append to; it has no rows before the first of them."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -92,3 +103,53 @@ class VersionedTable:
         if not chosen:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[chosen[n] for n in sorted(chosen)])
+
+
+class BucketedTable:
+    """An upsert store whose rows lie in hash buckets, so that an upsert rewrites only the buckets it touches.
+
+    Each upsert writes the new state of its buckets to a folder of its own and then commits a small list
+    that says in which folder each bucket now lies. The list is a ``VersionedTable``, so an upsert that
+    dies midway changes nothing, and one that is repeated under the same version number lands on that
+    version. The number of buckets is fixed by the first upsert.
+    """
+
+    LIST = "bucket int, folder string, buckets int"
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), list(keys), buckets
+        self.lists = VersionedTable(spark, f"{self.path}/lists")
+
+    def folders(self, at_most: int | None = None) -> dict[int, str]:
+        """Where each bucket lies; a bucket without rows is missing."""
+        rows = self.lists.read(self.spark.createDataFrame([], self.LIST).schema, at_most).collect()
+        if rows:
+            self.buckets = rows[0]["buckets"]
+        return {r["bucket"]: r["folder"] for r in rows}
+
+    def _rows(self, schema: StructType, places: dict[int, str]) -> DataFrame:
+        if not places:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}/bucket={b}" for b, f in sorted(places.items())])
+
+    def read(self, schema: StructType, at_most: int | None = None) -> DataFrame:
+        return self._rows(schema, self.folders(at_most))
+
+    def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], schema: StructType,
+               version: int | None = None) -> int:
+        """Replace each bucket that ``incoming`` has rows for by ``merge(current rows, incoming)``.
+
+        ``merge`` must keep rows in their bucket, that is, not change the keys. With a ``version``, the
+        state before that version is merged, whatever was committed since.
+        """
+        places = self.folders(None if version is None else version - 1)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        touched = [r["bucket"] for r in incoming.select(bucket.alias("bucket")).distinct().collect()]
+        folder = f"rows-{uuid.uuid4().hex}"
+        if touched:
+            merged = merge(self._rows(schema, {b: places[b] for b in touched if b in places}), incoming)
+            # Rebalancing gives each bucket few files, and splits a bucket that is much larger than others.
+            (merged.select(*schema.fieldNames()).withColumn("bucket", bucket).hint("rebalance", "bucket")
+             .write.partitionBy("bucket").parquet(f"{self.path}/{folder}"))
+        state = [(b, f, self.buckets) for b, f in sorted({**places, **dict.fromkeys(touched, folder)}.items())]
+        return self.lists.commit(self.spark.createDataFrame(state, self.LIST).coalesce(1), version)

@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 from beatline.operators import runs as run_ops
 from beatline.operators import trials as trial_ops
 from beatline.operators.validation import with_status
-from beatline.plans.runs import HISTORY_SCHEMA
+from beatline.plans.runs import HISTORY_SCHEMA, metric_store
 from beatline.plans.trials import FINAL_SCHEMA
 from beatline.session import job_dir
 from beatline.sources.beats import dataset, signal_column, table_path
-from beatline.sources.store import VersionedTable, source_key
+from beatline.sources.store import BucketedTable, VersionedTable, source_key
 from beatline.sources.trials import PARAMS_SCHEMA, REPORT_SCHEMA
 
 
@@ -152,12 +152,11 @@ def _metric_schema(spark: SparkSession, folder: str) -> StructType:
 def stream_run_metrics(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Upsert arriving metric rows into the run store; the latest logged value of a step wins."""
     base = stream_dir(spark, folder, "run_metrics", store)
-    history = VersionedTable(spark, f"{base}/metrics")
+    history = metric_store(spark, base)
     stream = file_stream(spark, folder, "run_metrics", _metric_schema(spark, folder))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = history.read(HISTORY_SCHEMA, at_most=batch_id)
-        history.commit(run_ops.merge_history(current, batch), batch_id + 1)
+        history.upsert(batch, run_ops.merge_history, HISTORY_SCHEMA, batch_id + 1)
 
     run_until_caught_up(stream, apply, f"{base}/checkpoint")
     runs = spark.read.parquet(landed_files(folder, "runs"))
@@ -167,7 +166,7 @@ def stream_run_metrics(spark: SparkSession, folder: str, store: str | None = Non
 def stream_loss_curve(spark: SparkSession, folder: str, store: str | None = None, every: int = 2000) -> DataFrame:
     """Block-mean loss curves kept current; only blocks touched by a batch are recomputed."""
     base = stream_dir(spark, folder, "loss_curve", store)
-    history = VersionedTable(spark, f"{base}/batch_loss")
+    history = BucketedTable(spark, f"{base}/batch_loss", ["run_id"])
     curve = VersionedTable(spark, f"{base}/curve")
     curve_schema = _schema(spark, "run_id string, block bigint, n bigint, loss double, first_step bigint, "
                                   "last_step bigint")
@@ -175,8 +174,7 @@ def stream_loss_curve(spark: SparkSession, folder: str, store: str | None = None
         F.col("key") == run_ops.BATCH_LOSS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = history.read(HISTORY_SCHEMA, at_most=batch_id)
-        history.commit(run_ops.merge_history(current, batch), batch_id + 1)
+        history.upsert(batch, run_ops.merge_history, HISTORY_SCHEMA, batch_id + 1)
         stored = history.read(HISTORY_SCHEMA, at_most=batch_id + 1)
         block = F.floor(F.col("step") / F.lit(every)).cast("bigint")
         touched = batch.select("run_id", block.alias("block")).distinct()
