@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from beatline.llm.text import WORD, content, packed, stored, unit_draw, unpacked
+from beatline.llm.text import WORD, content, packed, spare_name, stored, unit_draw, unpacked
 
 
 def word_count(text: Column) -> Column:
@@ -110,8 +110,9 @@ def round_shares(units: DataFrame, seed: int = 7, group: int = 64) -> DataFrame:
 
 
 def mix_copies(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source",
-               weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 7) -> DataFrame:
-    """The rows of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` in one struct column ``mix``.
+               weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 7,
+               out: str = "mix") -> DataFrame:
+    """The rows of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` in one struct column ``out``.
 
     Rows that agree in source, key and size are one unit and get the same number of copies. Documents of
     size 0 change no total and are rounded one by one. The same input gives the same mix. A null source is
@@ -140,11 +141,13 @@ def mix_copies(docs: DataFrame, size: Column, key: str = "doc_id", source: str =
         F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
     rows = packed(docs, source=F.col(source), id=F.col(key), size=size)
     same = (F.col("source").eqNullSafe(F.col("_source")) & F.col("id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size")))
-    return unpacked(rows.join(mixed, same), docs, mix=F.col("mix"))
+    return unpacked(rows.join(mixed, same), docs, **{out: F.col("mix")})
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
                   weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 7) -> DataFrame:
     """The documents of the mix, each as many times as it is taken, with the columns of ``docs``."""
-    mixed = mix_copies(docs, word_count(F.col(text)), key, source, weights, most, seed)
-    return mixed.where("mix.copies > 0").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))).select(*docs.columns)
+    mix, turn = spare_name(docs, "mix"), spare_name(docs, "turn")
+    mixed = mix_copies(docs, word_count(F.col(text)), key, source, weights, most, seed, mix)
+    copies = F.array_repeat(F.lit(0), F.col(mix)["copies"])
+    return mixed.select(*docs.columns, F.explode(copies).alias(turn)).drop(turn)

@@ -80,8 +80,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", nea
             .select("at", (F.col("near") & (F.col("at") == F.col("first"))).alias("near")))
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", near_from: int = 20) -> DataFrame:
-    """The documents without repeated lines, and ``n_lines``, ``n_removed`` and ``n_near`` in a struct ``lines``.
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", near_from: int = 20,
+                        out: str = "lines") -> DataFrame:
+    """The documents without repeated lines, and ``n_lines``, ``n_removed`` and ``n_near`` in a struct ``out``.
 
     Lines are ordered by document key, then by place. A line goes if an equal line came earlier, or, from
     ``near_from`` characters on, one within a single insertion, deletion or replacement; shorter lines
@@ -100,4 +101,4 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
                       F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"),
                       F.coalesce("_near", F.lit(0)).alias("n_near"))
     cleaned = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    return unpacked(joined, docs, **{text: cleaned, "lines": counts})
+    return unpacked(joined, docs, **{text: cleaned, out: counts})

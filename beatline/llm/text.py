@@ -44,6 +44,14 @@ def unpacked(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*fields, *[c.alias(n) for n, c in results.items()])
 
 
+def spare_name(docs: DataFrame, name: str) -> str:
+    """``name``, after as many underscores as it takes to differ from every column of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 #: Narrow rows that may be sent to every task.
 BROADCAST_ROWS = 500_000
 
