@@ -11,6 +11,7 @@ Token ids are packed as little-endian unsigned 32-bit integers in a binary colum
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import re
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.text import content
+from beatline.llm.workers import kept
 from beatline.session import ship_package
 
 #: Contractions, letters, digits, other signs (each with a leading space), and white space.
@@ -186,36 +188,31 @@ class Coder:
         return done
 
 
-_CODERS: dict[str, Coder] = {}
-
-
-def _coder(name: str, ranks: dict[bytes, int]) -> Coder:
-    """This Python worker's coder for the vocabulary that was sent under ``name``."""
-    if name not in _CODERS:
-        _CODERS[name] = Coder(ranks)
-    return _CODERS[name]
-
-
 class Tokenizer:
     """Column functions for one vocabulary, which is sent to the executors once."""
 
     def __init__(self, docs: DataFrame, ranks_path: str):
         ship_package(docs.sparkSession)
-        sent, name = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path)), ranks_path
+        ranks = read_ranks(ranks_path)
+        sent = docs.sparkSession.sparkContext.broadcast(ranks)
+        name = hashlib.sha256(b"\n".join(b"%d %b" % (rank, token) for token, rank in ranks.items())).hexdigest()
+
+        def coder() -> Coder:
+            return kept(name, lambda: Coder(sent.value))
 
         def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in texts:
-                yield pd.Series(_coder(name, sent.value).encode(batch.tolist()), dtype=object)
+                yield pd.Series(coder().encode(batch.tolist()), dtype=object)
 
         def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in ids:
-                yield pd.Series(_coder(name, sent.value).decode(batch.tolist()), dtype=object)
+                yield pd.Series(coder().decode(batch.tolist()), dtype=object)
 
         def encode_and_decode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for batch in texts:
                 for start in range(0, len(batch), _ROWS_AT_ONCE):
-                    ids = _coder(name, sent.value).encode(batch.iloc[start:start + _ROWS_AT_ONCE].tolist())
-                    yield pd.DataFrame({"token_ids": ids, "decoded": _coder(name, sent.value).decode(ids)}, dtype=object)
+                    ids = coder().encode(batch.iloc[start:start + _ROWS_AT_ONCE].tolist())
+                    yield pd.DataFrame({"token_ids": ids, "decoded": coder().decode(ids)}, dtype=object)
 
         self._encode, self._decode = F.pandas_udf(encode, "binary"), F.pandas_udf(decode, "binary")
         self._both = F.pandas_udf(encode_and_decode, "token_ids binary, decoded binary")

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatline.llm.workers import let_go
 from beatline.session import ship_package
 
 #: Hashed features; the corpus sends this many counts to the driver at most.
@@ -128,6 +129,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, str]], idf: np.ndarray, rounds:
 
 def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each feature the texts of this partition that have it; at -1 the number of texts."""
+    let_go()
     having, texts = np.zeros(FEATURES, np.int64), 0
     for batch in batches:
         for text in batch["text"]:
@@ -139,6 +141,7 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    let_go()
     for batch in batches:
         packed = []
         for text, language in zip(batch["text"], batch["lang"]):
@@ -178,8 +181,8 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     return fit(rows, idf)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) in a struct column ``language``.
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", out: str = "language") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) in a struct column ``out``, in place of one of that name.
 
     Whole texts are scored. Null texts and those without letters get ``und`` with score 0, as does every
     text if the model has seen no labelled row.
@@ -189,9 +192,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     @F.pandas_udf("lang_pred string, score double")
     def language(texts: pd.Series) -> pd.DataFrame:
+        let_go()
         return pd.DataFrame([sent.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("language", language(F.col(text)))
+    return docs.withColumn(out, language(F.col(text)))
 
 
 def held_out(key: str = "doc_id") -> Column:
