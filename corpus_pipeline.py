@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from beatline.llm import languages, mixing, near_lines, set_join
 from beatline.llm.byte_pairs import Tokenizer
 from beatline.llm.jobs import default_ranks
-from beatline.llm.text import stored
+from beatline.llm.text import spare_name, stored
 
 #: A language less likely than this is not recognised.
 LEAST_SCORE = 0.5
@@ -26,15 +26,17 @@ LEAST_SCORE = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a recognisable language."""
     model = languages.learn_languages(docs)
-    scored = languages.identify_languages(docs, model)
-    return scored.where((F.col("language.lang_pred") != languages.UNKNOWN)
-                        & (F.col("language.score") >= LEAST_SCORE)).select(*docs.columns)
+    found = spare_name(docs, "language")
+    scored = languages.identify_languages(docs, model, out=found)
+    return scored.where((F.col(found)["lang_pred"] != languages.UNKNOWN)
+                        & (F.col(found)["score"] >= LEAST_SCORE)).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that came earlier; those left without any text go."""
-    cleaned = near_lines.drop_repeated_lines(docs)
-    left = cleaned.where((F.trim("text") != "") | (F.col("lines.n_removed") == 0))
+    lines = spare_name(docs, "lines")
+    cleaned = near_lines.drop_repeated_lines(docs, out=lines)
+    left = cleaned.where((F.trim("text") != "") | (F.col(lines)["n_removed"] == 0))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
