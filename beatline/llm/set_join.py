@@ -5,10 +5,12 @@
    sets above the bound share an n-gram among the first few of each, since they cannot differ in all of them. Every
    member emits only these as keys, and members with a common key form a family. Widely quoted passages come last
    in the order, so they join no families.
-3. Families hold only sets of similar size, and large ones are cut into tiles. In a tile, hashed bitmaps are compared first: the bits
-   that one set has and the other lacks bound the overlap from above. Pairs that pass are decided by
-   intersecting their sorted n-grams. A tile walks from link to link, compares only members that it has not
-   reached yet, and reports the links it walked, which is enough to keep every component together.
+3. Families hold only sets of similar size, and large ones are cut into tiles. A tile walks from link to link, compares
+   only members that it has not reached yet, and reports the links it walked, which is enough to keep every component
+   together.
+4. This is done twice. At first families meet as sketches, hashed bitmaps of a few bits for each n-gram: the bits that
+   one set has and the other lacks bound the overlap from above. What hangs together then is a much smaller family,
+   and only these meet with all their n-grams, which decide.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ import bisect
 import hashlib
 import re
 import string
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from beatline.llm.components import connected_components
@@ -31,10 +34,11 @@ from beatline.session import ship_package
 
 _WORDS = re.compile(WORD)
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_BITS = 1024
+#: Bits of the smallest and the largest sketch. Longer sets share bits, which only lets more pairs pass.
+_BITS, _MOST_BITS = 1 << 10, 1 << 16
 #: Hash buckets in which n-grams are counted. Their number sets no bound on the corpus; it only makes the order finer.
-_BUCKETS = 1 << 20
-_SLICE = 1 << 12
+_BUCKETS = 1 << 23
+_SLICE = 1 << 16
 #: Members of a tile side.
 TILE = 512
 
@@ -86,28 +90,28 @@ def _few(batches: Iterator[pd.DataFrame], rows: int = 250) -> Iterator[pd.DataFr
 
 
 def _count(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
-    """Partial counts of the buckets, in slices."""
-    counts = np.zeros(_BUCKETS, np.int64)
+    """In how many texts each bucket occurs, in compressed slices. Beyond 255 in a task the order is of no use."""
+    counts = np.zeros(_BUCKETS, np.uint32)
     for batch in batches:
         for text in batch["text"]:
-            np.add.at(counts, (shingles(text, n) % np.uint64(_BUCKETS)).astype(np.int64), 1)
-    yield pd.DataFrame({"slice": np.arange(_BUCKETS // _SLICE), "counts": list(counts.reshape(-1, _SLICE))})
+            counts[(shingles(text, n) % np.uint64(_BUCKETS)).astype(np.int64)] += np.uint32(1)
+    for number, part in enumerate(counts.reshape(-1, _SLICE)):
+        if part.any():
+            yield pd.DataFrame({"slice": [number], "counts": [zlib.compress(np.minimum(part, 255).astype(np.uint8).tobytes(), 1)]})
 
 
 def _bucket_ranks(rows: DataFrame, n: int) -> np.ndarray:
     """How frequent the n-grams of each bucket are, in steps of 9 %: one byte for each, whatever the corpus."""
-    counts = (rows.select("text").mapInPandas(lambda b: _count(b, n), "slice int, counts array<long>")
-              .select("slice", F.posexplode("counts").alias("at", "count")).where("count > 0")
-              .groupBy("slice", "at").agg(F.sum("count").alias("count"))
-              .select("slice", "at", F.least(F.lit(255), F.floor(8 * F.log2(F.col("count") + 1))).cast("int").alias("rank")))
-
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        ranks = np.zeros(_SLICE, np.uint8)
-        ranks[part["at"]] = part["rank"]
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(_SLICE, np.int64)
+        for packed_counts in part["counts"]:
+            counts += np.frombuffer(zlib.decompress(packed_counts), np.uint8)
+        ranks = np.minimum(255, 8 * np.log2(counts + 1)).astype(np.uint8)
         return pd.DataFrame({"slice": part["slice"].iloc[:1], "ranks": [ranks.tobytes()]})
 
+    counts = rows.select("text").mapInPandas(lambda b: _count(b, n), "slice int, counts binary")
     ranks = np.zeros((_BUCKETS // _SLICE, _SLICE), np.uint8)
-    for row in counts.groupBy("slice").applyInPandas(pack, "slice int, ranks binary").collect():
+    for row in counts.groupBy("slice").applyInPandas(add, "slice int, ranks binary").collect():
         ranks[row["slice"]] = np.frombuffer(row["ranks"], np.uint8)
     return ranks.ravel()
 
@@ -117,24 +121,32 @@ def _describe(batches: Iterator[pd.DataFrame], ranks: np.ndarray, n: int, percen
         sets = [shingles(t, n) for t in batch["text"]]
         yield pd.DataFrame({"id": batch["id"], "n_shingles": [len(s) for s in sets],
                             "content": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
+                            "sketch": [sketch(s) for s in sets],
                             "keys": [rarest(s, ranks, percent) for s in sets]})
 
 
-def _bitmaps(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
+def _runs(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
     for batch in _few(batches):
         yield pd.DataFrame({"id": batch["id"], "runs": [shingles(t, n).tobytes() for t in batch["text"]]})
 
 
-def _bitmap(runs: np.ndarray) -> np.ndarray:
-    bits = np.zeros(_BITS, np.uint8)
-    bits[(runs % np.uint64(_BITS)).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.uint64)
+def sketch(runs: np.ndarray) -> bytes:
+    """A hashed bitmap with two to four bits for each n-gram."""
+    size = min(_MOST_BITS, max(_BITS, 1 << (2 * len(runs)).bit_length()))
+    bits = np.zeros(size, np.uint8)
+    bits[(runs % np.uint64(size)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
 
 
-def walk_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all members of each component of this tile."""
-    sizes, maps = np.array([len(s) for s in sets]), np.stack([_bitmap(s) for s in sets])
-    rest, links = np.arange(len(ids)), []
+def _same_width(sketches: list[bytes]) -> np.ndarray:
+    """The sketches as rows of numbers, the wider ones folded to the width of the narrowest."""
+    width = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in sketches])
+
+
+def walk_links(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links that connect all members of each component of this tile; without ``sets``, links that the sketches allow."""
+    maps, rest, links = _same_width(sketches), np.arange(len(ids)), []
     while len(rest):
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
@@ -144,9 +156,8 @@ def walk_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
             needed = -(-percent * both // (100 + percent))
             lost = np.bitwise_count(maps[at] & ~maps[rest]).sum(1)
             gained = np.bitwise_count(~maps[at] & maps[rest]).sum(1)
-            possible = np.minimum(sizes[at] - lost.astype(np.int64), sizes[rest] - gained.astype(np.int64)) >= needed
-            hit = np.zeros(len(rest), bool)
-            for i in np.flatnonzero(possible):
+            hit = np.minimum(sizes[at] - lost.astype(np.int64), sizes[rest] - gained.astype(np.int64)) >= needed
+            for i in np.flatnonzero(hit) if sets else ():
                 a, b = sets[at], sets[rest[i]]
                 place = np.searchsorted(a, b)
                 hit[i] = (a[np.minimum(place, len(a) - 1)] == b).sum() >= needed[i]
@@ -169,33 +180,34 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(key).cast("long").alias("id"), content(F.col(text)).alias("text"))
     ranks = spark.sparkContext.broadcast(_bucket_ranks(rows, n))
     described = stored(rows.mapInPandas(lambda b: _describe(b, ranks.value, n, percent),
-                                        "id long, n_shingles long, content binary, keys array<long>"), "ngram_sets")
+                                        "id long, n_shingles long, content binary, sketch binary, keys array<long>"), "ngram_sets")
     members = stored(described.where("n_shingles > 0 and id is not null").groupBy("content", "n_shingles")
                      .agg(F.min("id").alias("member")), "ngram_members")
 
     # Exact copies are left out by their narrow keys, so that the lists of keys need no shuffle of their own.
     copies = (described.where("id is not null").select("id", "content").join(members.select("member", "content"), "content")
               .where("id <> member").select("id", "content").distinct())
+    # Narrow rows, one for each key: this shuffle is the largest of the join. Most keys have one member and end here.
     keys = (described.where("id is not null").join(broadcast_if_small(copies), ["id", "content"], "left_anti")
-            .select("id", _band(described, percent).alias("own"), "keys"))
+            .select("id", _band(described, percent).alias("own"), F.explode("keys").alias("run")).repartition("run"))
+    shared = keys.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("run")
     # A set looks for partners in its own size band and as the smaller one in the next.
     side = F.explode(F.array(F.struct(F.col("own").alias("band"), F.lit(True).alias("larger")),
                              F.struct((F.col("own") + 1).alias("band"), F.lit(False).alias("larger"))))
-    # Narrow rows: this shuffle is the largest of the join, and serves both the smallest member and the join with it.
-    keys = (keys.select("id", side.alias("side"), "keys").select("id", "side", F.explode("keys").alias("run"))
+    keys = (keys.join(shared, "run").select("id", "run", side.alias("side"))
             .select("id", (F.col("side.band") * 2 + F.col("side.larger").cast("int")).alias("side"),
                     F.xxhash64("run", "side.band").alias("key")).repartition("key"))
     lowest = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max(F.col("side") % 2).alias("larger"))
               .where("low < high and larger = 1").select("key", "low"))
     member = lambda key: F.struct(F.floor(F.col("side") / 2).cast("int").alias("band"), F.col(key).alias("id"))
     alike = keys.join(lowest, "key").where("id <> low").select(member("id").alias("a"), member("low").alias("b")).distinct()
-    families = stored(connected_components(alike), "ngram_families")
+    families = stored(connected_components(alike).select(F.col("node.id").alias("id"), "component"), "ngram_families")
 
     found = connected_components(_links(rows, families, described, n, percent))
     found = found.withColumnRenamed("component", "component_id")
     whole = members.join(found, F.col("member") == F.col("node"), "left").select(
         F.col("content").alias("c"), F.coalesce("component_id", "member").alias("component_id"))
-    return (described.drop("keys").join(whole, (F.col("content") == F.col("c")) & F.col("id").isNotNull(), "left")
+    return (described.drop("keys", "sketch").join(whole, (F.col("content") == F.col("c")) & F.col("id").isNotNull(), "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
 
 
@@ -207,26 +219,39 @@ def _band(described: DataFrame, percent: int) -> Column:
 
 
 def _links(rows: DataFrame, families: DataFrame, described: DataFrame, n: int, percent: int) -> DataFrame:
-    """True links within families, from tiles of similar set size."""
-    tiles = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    # A tile meets every tile of its family.
-    meets = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
-                        lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
-    dealt = stored(families.join(tiles, "component").select("node", "component", F.explode(meets).alias("tile"))
-                   .select(F.col("node.id").alias("node"), "component", "tile"), "ngram_tiles")
-    wanted = broadcast_if_small(families.select("node.id").distinct())
-    texts = rows.join(wanted, "id", "left_semi")
+    """True links within families (``id, component``)."""
     # Only rows that share their key with others can repeat, so only they are compared and shuffled here.
     again = broadcast_if_small(described.where("id is not null").groupBy("id").count().where("count > 1").select("id"))
-    texts = texts.join(again, "id", "left_anti").unionByName(texts.join(again, "id", "left_semi").dropDuplicates(["id", "text"]))
-    sets = stored(texts.mapInPandas(lambda b: _bitmaps(b, n), "id long, runs binary"), "ngram_runs")
 
-    def walk(tile: pd.DataFrame) -> pd.DataFrame:
-        links = walk_links(tile["id"].to_numpy(), [np.frombuffer(r, np.uint64) for r in tile["runs"]], percent)
+    def once(members: DataFrame, own: DataFrame, content: str) -> DataFrame:
+        found = members.join(broadcast_if_small(own.select("id").distinct()), "id", "left_semi")
+        return found.join(again, "id", "left_anti").unionByName(found.join(again, "id", "left_semi").dropDuplicates(["id", content]))
+
+    def walk_sketches(tile: pd.DataFrame) -> pd.DataFrame:
+        links = walk_links(tile["id"].to_numpy(), tile["n_shingles"].to_numpy(), list(tile["sketch"]), percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return sets.join(dealt, F.col("id") == F.col("node")).groupBy("component", "tile").applyInPandas(walk, "a long, b long")
+    def walk_sets(tile: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(r, np.uint64) for r in tile["runs"]]
+        links = walk_links(tile["id"].to_numpy(), np.array([len(s) for s in sets]), [sketch(s) for s in sets], percent, sets)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    sketches = once(described.select("id", "content", "n_shingles", "sketch"), families, "content").drop("content")
+    possible = _dealt(families, sketches).applyInPandas(walk_sketches, "a long, b long")
+    near = stored(connected_components(possible).withColumnRenamed("node", "id"), "ngram_near")
+    sets = stored(once(rows, near, "text").mapInPandas(lambda b: _runs(b, n), "id long, runs binary"), "ngram_runs")
+    return _dealt(near, sets).applyInPandas(walk_sets, "a long, b long")
+
+
+def _dealt(families: DataFrame, members: DataFrame) -> GroupedData:
+    """The members of each family, grouped so that every two of them meet in a tile."""
+    tiles = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    # A tile meets every tile of its family.
+    meets = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
+                        lambda j: F.struct(F.least(own, j).alias("i"), F.greatest(own, j).alias("j")))
+    dealt = stored(families.join(tiles, "component").select("id", "component", F.explode(meets).alias("tile")), "ngram_tiles")
+    return members.join(dealt, "id").groupBy("component", "tile")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:

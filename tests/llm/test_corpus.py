@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -306,3 +307,21 @@ def test_sets_above_the_bound_share_one_of_their_rarest_runs(percent):
         assert np.intersect1d(set_join.rarest(a, ranks, percent), set_join.rarest(b, ranks, percent)).size
         assert len(set_join.rarest(a, ranks, percent)) <= len(a) * (100 - percent) / 100 + 1
         assert abs(bands.of(len(a)) - bands.of(len(b))) <= 1
+
+
+def test_sketches_let_every_link_pass_and_few_others():
+    random = np.random.default_rng(5)
+    draw = lambda n: np.unique(random.integers(0, 2**63, n).astype(np.uint64))
+    sets = []
+    for size in (300, 500, 520, 2000):
+        base = draw(size)
+        sets += [base, np.union1d(base[size // 20:], draw(size // 50)), draw(size)]
+    found = set_join.walk_links(np.arange(len(sets)), np.array([len(s) for s in sets]), [set_join.sketch(s) for s in sets], 90)
+    assert sorted(found) == [(0, 1), (3, 4), (6, 7), (9, 10)]
+
+
+def test_counts_of_ngrams_stay_small_on_their_way():
+    random = np.random.default_rng(6)
+    texts = [" ".join(map(str, random.integers(0, 1000, 300))) for _ in range(200)]  # made up
+    sent = pd.concat(set_join._count(iter([pd.DataFrame({"text": texts})]), 3))
+    assert len(sent) <= 1000 and sent["counts"].map(len).sum() < 4 * 300 * 200
