@@ -4,9 +4,9 @@
 2. Candidates are found level by level. A phrase can only be frequent if its hash bucket is, and a phrase of
    three words only if both pairs in it are. Tasks count buckets, and what is left of them is a bitmap of fixed
    size, which lets every frequent phrase pass and few others.
-3. Candidates become double-array tries of bounded size. Each trie is sent to all tasks, where all positions
-   of a chunk take their next word at the same time; the states that end a candidate are counted, and the
-   counts of all tasks summed.
+3. The candidates in a chunk become double-array tries of bounded size, and all positions of the chunk take
+   their next word in them at the same time. The states that end a candidate are counted, and the counts of all
+   chunks summed. So every chunk is read once, however many candidates the whole corpus has.
 4. Every phrase is scored by its worst cut, and phrases that live mostly inside a longer one are left out.
 
 A word is a 6-bit digit sequence in a trie, so that a state has at most 64 ways on.
@@ -23,11 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.llm.text import content, stored
+from beatline.llm.text import broadcast_if_small, content, stored
 from beatline.session import ship_package
 
-_CHUNK_TOKENS = 1 << 20
-_ROWS_AT_ONCE = 1 << 17
+_CHUNK_TOKENS = 1 << 19
 #: Size of the bitmaps that candidates must pass, as a power of two.
 _MAP_BITS = 27
 #: Candidates of one trie.
@@ -166,22 +165,19 @@ def _bitmap(chunks: DataFrame, bitmaps: list[np.ndarray], words: int, least: int
     return whole
 
 
-def _candidates(batches: Iterator[pd.DataFrame], bitmaps: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-    """The word hashes of all phrases that pass the bitmaps, once each."""
-    phrases, rows = np.zeros(0, np.uint64), np.zeros((0, 3), np.uint64)
+def _count_phrases(batches: Iterator[pd.DataFrame], bitmaps: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    """How often each phrase that passes the bitmaps occurs in a chunk, by its word hashes."""
     for tokens, codes in _opened(batches):
+        candidates = []
         for words in (2, 3):
             at, found = _phrases(tokens, codes, bitmaps, words)
-            found, once = np.unique(found, return_index=True)
-            place = np.minimum(np.searchsorted(phrases, found), max(len(phrases) - 1, 0))
-            fresh = phrases[place] != found if len(phrases) else np.ones(len(found), bool)
-            found, at = found[fresh], at[once[fresh]]
+            at = at[np.unique(found, return_index=True)[1]]
             third = codes[tokens[at + 2]] if words == 3 else np.zeros(len(at), np.uint64)
-            place = np.searchsorted(phrases, found)
-            phrases = np.insert(phrases, place, found)
-            rows = np.insert(rows, place, np.stack([codes[tokens[at]], codes[tokens[at + 1]], third], 1), axis=0)
-    for start in range(0, len(rows), _ROWS_AT_ONCE):
-        yield pd.DataFrame(rows[start:start + _ROWS_AT_ONCE].view(np.int64), columns=["first", "second", "third"])
+            candidates.append(np.stack([codes[tokens[at]], codes[tokens[at + 1]], third], 1))
+        candidates = np.concatenate(candidates)
+        for start in range(0, len(candidates), TRIE_PHRASES):
+            part = candidates[start:start + TRIE_PHRASES]
+            yield pd.DataFrame(part.view(np.int64), columns=["first", "second", "third"]).assign(a=PhraseTrie(part).count(tokens, codes))
 
 
 def _swap(masks: np.ndarray, turn: np.ndarray) -> np.ndarray:
@@ -275,46 +271,15 @@ class PhraseTrie:
         return np.bincount(ended[ended >= 0], minlength=len(self.phrases))
 
 
-def _counted(chunks: DataFrame, phrases: np.ndarray, least: int) -> DataFrame:
-    """The phrases that occur ``least`` times or more, by their word hashes, with their counts."""
-    sent = chunks.sparkSession.sparkContext.broadcast(PhraseTrie(phrases))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        times = np.zeros(len(sent.value.phrases), np.int64)
-        for tokens, codes in _opened(batches):
-            times += sent.value.count(tokens, codes)
-        some = np.flatnonzero(times)
-        for start in range(0, len(some), _ROWS_AT_ONCE):
-            part = some[start:start + _ROWS_AT_ONCE]
-            yield pd.DataFrame({"phrase": part, "a": times[part]})
-
-    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words = sent.value.phrases[batch["phrase"].to_numpy()].view(np.int64)
-            yield pd.DataFrame({"first": words[:, 0], "second": words[:, 1], "third": words[:, 2], "a": batch["a"]})
-
-    summed = (chunks.select("tokens", "codes").mapInPandas(count, "phrase int, a long").groupBy("phrase")
-              .agg(F.sum("a").alias("a")).where(F.col("a") >= least))
-    return summed.mapInPandas(named, "first long, second long, third long, a long")
-
-
 def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
     """All phrases of two and three words that occur ``least`` times or more: word hashes and count ``a``."""
     bitmaps: list[np.ndarray] = []
     for words in (2, 3):
         bitmaps.append(_bitmap(chunks, bitmaps, words, least))
     sent = chunks.sparkSession.sparkContext.broadcast(bitmaps)
-    names = ["first", "second", "third"]
-    found = stored(chunks.select("tokens", "codes").mapInPandas(
-        lambda b: _candidates(b, sent.value), "first long, second long, third long").distinct(), "phrase_candidates")
-    tries = max(1, math.ceil(found.count() / TRIE_PHRASES))
-    frequent = None
-    for part in range(tries):
-        table = found.where(F.pmod(F.xxhash64(*names), F.lit(tries)) == part).toArrow()
-        own = np.stack([table[name].to_numpy() for name in names], 1).view(np.uint64)
-        counted = stored(_counted(chunks, own, least), "phrase_counts") if len(own) else found.withColumn("a", F.lit(0).cast("long")).limit(0)
-        frequent = counted if frequent is None else frequent.unionByName(counted)
-    return frequent
+    counts = chunks.select("tokens", "codes").mapInPandas(
+        lambda b: _count_phrases(b, sent.value), "first long, second long, third long, a long")
+    return counts.groupBy("first", "second", "third").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
 
 def _association(left: str, right: str) -> Column:
@@ -339,7 +304,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     chunks = stored(rows.mapInPandas(_read, "lang string, tokens binary, words binary, codes binary, times binary, n long"), "phrase_chunks")
     words = stored(chunks.select("lang", "words", "codes", "times").mapInPandas(_words, "lang string, word string, code long, n long")
                    .groupBy("code", "lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase_words")
-    found = frequent_phrases(chunks, least)
+    found, words = frequent_phrases(chunks, least), broadcast_if_small(words)
     for place in ("first", "second", "third"):
         own = words.select(F.col("code").alias(place), F.struct("lang", "word", "n").alias(f"{place}_word"))
         found = found.join(own, place, "left")
