@@ -45,6 +45,8 @@ def parameter_effects(trials: DataFrame, params: Sequence[str] = PARAMS, value:
         F.min(F.when(scored, F.struct((-F.col("value")).alias("v"), "trial_id", "setting"))).alias("best"))
     ranked = mean_ranks(mean_ranks(rows.where(scored), by, "setting", "x"), by, "value", "y")
     changes = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    effects = ranked.groupBy(*by).agg(F.when(changes, F.corr("x", "y")).alias("correlation"))
+    # Spark's own correlation is an error, not null, where a side never changes.
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    effects = ranked.groupBy(*by).agg(F.when(changes, correlation).alias("correlation"))
     return summary.join(effects, by, "left").select(
         *by, "trials", "scored", "low", "high", F.col("best.setting").alias("best_value"), "correlation")
