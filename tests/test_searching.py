@@ -98,8 +98,8 @@ def test_detector_search_laws(spark, root):
 
 
 def test_changed_data_has_another_state(spark, small_root, tmp_path):
-    shutil.copy(os.path.join(small_root, "search_space.parquet"), tmp_path)
+    shutil.copyfile(os.path.join(small_root, "search_space.parquet"), tmp_path / "search_space.parquet")
     before = data_state(spark, str(tmp_path), ["search_space"])
     assert data_state(spark, str(tmp_path), ["search_space"]) == before
-    shutil.copy(os.path.join(small_root, "model_weights.parquet"), tmp_path / "search_space.parquet")
+    shutil.copyfile(os.path.join(small_root, "model_weights.parquet"), tmp_path / "search_space.parquet")
     assert data_state(spark, str(tmp_path), ["search_space"]) != before
