@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from beatline.operators import signals, sweeps
+from beatline.operators import oversampling, sampling, signals, sweeps
 from beatline.operators.neighbours import _local_top_k
 from beatline.plans import balancing
 
@@ -43,3 +43,24 @@ def test_oversampling_does_not_broadcast_signals(spark):
     assert made.count() == 120
     plan = made._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("strategy=merge") == 2
+
+
+def test_partners_are_the_same_in_parts(spark, monkeypatch):
+    rows = [(i, int(i % 10 == 0), [float(i * i % 31 + s) for s in range(12)]) for i in range(100)]
+    beats = spark.createDataFrame(rows, "beat_id long, target long, signal array<float>")
+    made = {r.beat_id: r for r in balancing._smote(beats, 3, 1, approximate=False).collect()}
+    monkeypatch.setattr(oversampling, "DRAWS_AT_ONCE", 2)
+    assert {r.beat_id: r for r in balancing._smote(beats, 3, 1, approximate=False).collect()} == made
+    synthetic = [r for r in made.values() if r.is_synthetic]
+    assert len(made) == 180 and len(synthetic) == 80
+    for r in synthetic:
+        x, z = (np.array(made[i].signal) for i in (r.base_id, r.neighbour_id))
+        assert np.allclose(r.signal, x + r.gap * (z - x), rtol=1e-5)
+
+
+def test_oversampling_joins_signals_of_growing_classes_only(spark):
+    rows = [(i, int(i % 4 == 0), [float(i % 7)] * 12) for i in range(80)]
+    made = balancing._smote(spark.createDataFrame(rows, "beat_id long, target long, signal array<float>"), 5, 1, approximate=False)
+    plan = made._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    signals_read = [i for i, line in enumerate(plan) if "Project" in line and ("AS _x" in line or "AS _z" in line) and "zip_with" not in line]
+    assert len(signals_read) == 2 and all("Filter" in plan[i + 1] and "= 1)" in plan[i + 1] for i in signals_read)
