@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from beatline.operators import oversampling, sampling, signals, sweeps
-from beatline.operators.neighbours import _local_top_k
+from beatline.operators.neighbours import _local_top_k, class_neighbours_approx
 from beatline.plans import balancing
 
 
@@ -64,3 +64,10 @@ def test_oversampling_joins_signals_of_growing_classes_only(spark):
     plan = made._jdf.queryExecution().optimizedPlan().toString().splitlines()
     signals_read = [i for i, line in enumerate(plan) if "Project" in line and ("AS _x" in line or "AS _z" in line) and "zip_with" not in line]
     assert len(signals_read) == 2 and all("Filter" in plan[i + 1] and "= 1)" in plan[i + 1] for i in signals_read)
+
+
+def test_approximate_search_runs_once(spark):
+    rows = [(i, i % 2, [float(i % 7), float(i)]) for i in range(40)]
+    found = class_neighbours_approx(spark.createDataFrame(rows, "beat_id long, target long, signal array<float>"), 3)
+    assert "FlatMapCoGroupsInPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 120
