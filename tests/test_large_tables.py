@@ -71,3 +71,13 @@ def test_approximate_search_runs_once(spark):
     found = class_neighbours_approx(spark.createDataFrame(rows, "beat_id long, target long, signal array<float>"), 3)
     assert "FlatMapCoGroupsInPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert found.count() == 120
+
+
+def test_a_sample_leaves_wide_rows_where_they_are(spark):
+    rows = spark.range(90).selectExpr("id div 3 as beat_id", "id as copy", "array(id, id) as signal")
+    for share in (0.0, 0.35, 0.5, 1.0):
+        drawn = sampling.sample_exact(rows, share, 4)
+        assert drawn.count() == drawn.select("copy").distinct().count() == int(share * 90)
+        assert "Window" not in drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert set(sampling.sample_exact(rows, 0.5, 4, buckets=1).select("beat_id").collect()) == set(
+        sampling.sample_exact(rows, 0.5, 4, buckets=7).select("beat_id").collect())
