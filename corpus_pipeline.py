@@ -51,10 +51,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids and the digest of the text they decode to, with its source and language."""
+    """Each document's packed token ids and the digest of the text they decode to, with its source and language.
+
+    Written here, like the other stages: the encoder then gets few texts at once, and nobody who reads the result encodes again.
+    """
     coded = Tokenizer(docs, default_ranks()).encode_and_decode(docs.select("doc_id", "source", "lang", "text"))
-    return coded.select("doc_id", "source", "lang", F.floor(F.octet_length("tokens.token_ids") / 4).alias("n_tokens"),
-                        "tokens.token_ids", F.sha2("tokens.decoded", 256).alias("decoded_sha256"))
+    return stored(coded.select("doc_id", "source", "lang", F.floor(F.octet_length("tokens.token_ids") / 4).alias("n_tokens"),
+                               "tokens.token_ids", F.sha2("tokens.decoded", 256).alias("decoded_sha256")), "tokens")
 
 
 STAGES = [

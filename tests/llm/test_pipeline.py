@@ -29,3 +29,10 @@ def test_an_empty_table_gives_an_empty_corpus(spark, odd_root):
     folder = fresh_dir(spark, "test-corpus")
     spark.read.parquet(os.path.join(odd_root, "documents.parquet")).where("false").write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_tokens_are_written_once(spark):
+    docs = spark.createDataFrame([(1, "web", "en", "two words"), (2, None, None, None)], "doc_id long, source string, lang string, text string")
+    coded = corpus_pipeline.encode(spark, docs, "")
+    assert "PythonUDF" not in coded._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.doc_id: r.n_tokens > 0 for r in coded.collect()} == {1: True, 2: False}
