@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from beatline.operators import oversampling, sampling, signals, sweeps
 from beatline.operators.neighbours import _local_top_k, class_neighbours_approx
+from beatline.operators.validation import with_status
 from beatline.plans import balancing
+from beatline.sources.beats import distinct_beats, repeats_apart
 
 
 def test_effect_of_a_parameter_that_never_changes(spark):
@@ -81,3 +83,25 @@ def test_a_sample_leaves_wide_rows_where_they_are(spark):
         assert "Window" not in drawn._jdf.queryExecution().optimizedPlan().toString()
     assert set(sampling.sample_exact(rows, 0.5, 4, buckets=1).select("beat_id").collect()) == set(
         sampling.sample_exact(rows, 0.5, 4, buckets=7).select("beat_id").collect())
+
+
+def test_only_repeated_beats_are_shuffled(spark, tmp_path):
+    rows = [(i % 90 if i < 95 else None, i % 90, [float(i % 90)] * 3, float(i % 2)) for i in range(97)]
+    beats = spark.createDataFrame(rows, "beat_id long, record_id long, signal array<float>, raw_target double").withColumn("split", F.lit("train"))
+    alone, repeated = repeats_apart(beats, ["beat_id", "split"])
+    assert alone.count() == 85 and repeated.count() == 12
+    assert "Exchange hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+    found = {r.status: r["count"] for r in with_status(beats, 2).groupBy("status").count().collect()}
+    assert found == {"ok": 91, "repeat": 6}
+    wide = beats.select("beat_id", "record_id", *[F.col("signal")[i].alias(f"s{i}") for i in range(3)], F.col("raw_target").alias("target"))
+    wide.write.parquet(f"{tmp_path}/beats")
+    found = [(r.beat_id, r.signal[0], r.target) for r in distinct_beats(spark, f"{tmp_path}/beats", 2).collect()]
+    assert len(found) == 91 and len({f[0] for f in found}) == 91 and all(i is None or i == s for i, s, _ in found)
+
+
+def test_stored_beats_are_not_written_again(spark, monkeypatch, tmp_path):
+    rows = [(i, int(i % 4 == 0), [float(i % 7)] * 12) for i in range(80)]
+    spark.createDataFrame(rows, "beat_id long, target long, signal array<float>").write.parquet(f"{tmp_path}/beats")
+    beats, names = spark.read.parquet(f"{tmp_path}/beats"), []
+    monkeypatch.setattr(balancing, "written", lambda df, *name: names.append(name) or df)
+    assert balancing._smote(beats, 5, 1, approximate=False, stored=True).count() == 120 and not names
