@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beatline.operators.neighbours import class_neighbours
 from beatline.operators.networks import Network, from_tensors, packed_blocks, score_networks, tensors, train_epoch
+from beatline.operators.oversampling import smote
 from beatline.operators.trials import prune_decisions
 from beatline.plans import modeling, searching
 from beatline.session import fresh_dir
@@ -103,3 +105,19 @@ def test_changed_data_has_another_state(spark, small_root, tmp_path):
     assert data_state(spark, str(tmp_path), ["search_space"]) == before
     shutil.copyfile(os.path.join(small_root, "model_weights.parquet"), tmp_path / "search_space.parquet")
     assert data_state(spark, str(tmp_path), ["search_space"]) != before
+
+
+def test_synthetic_beats_train_alike_without_their_signals(spark):
+    draw = np.random.default_rng(4)
+    beats = spark.createDataFrame([(i, int(i % 6 == 0), draw.random(187).astype(np.float32).tolist()) for i in range(60)],
+                                  "beat_id long, target long, signal array<float>")
+    near = class_neighbours(beats, 3)
+    full, short = smote(beats, near, 3), smote(beats, near, 3, signals=False)
+    assert short.where("is_synthetic and signal is null").count() == 40
+    whole, packed = packed_blocks(full), packed_blocks(short, beats=beats)
+    assert len(packed.first()["signals"]) < len(whole.first()["signals"])
+    after = [train_epoch(blocks, {"a": Network((187, 8, 2))}, 1)["a"].state for blocks in (whole, packed)]
+    assert np.array_equal(*after)
+    # In several blocks every row is still there once.
+    targets = [np.frombuffer(b["targets"], np.int32) for b in packed_blocks(short, 10, beats).collect()]
+    assert len(targets) > 1 and np.bincount(np.concatenate(targets)).tolist() == [50, 50]
