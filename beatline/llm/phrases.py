@@ -1,9 +1,9 @@
 """Phrases of two or three words that occur together far more often than their parts would by chance.
 
 1. Texts are read once and kept as numbers: in chunks of one language, each with the hashes of its words.
-2. Candidates are found level by level. A phrase can only be frequent if its hash bucket is, and a phrase of
-   three words only if both pairs in it are. Tasks count buckets, and what is left of them is a bitmap of fixed
-   size, which lets every frequent phrase pass and few others.
+2. Candidates are found level by level. A phrase can only be frequent if its hash bucket is, a pair only if both
+   its words are, and a phrase of three words only if both pairs in it are. Tasks count buckets, and what is left of
+   them is a bitmap of fixed size, which lets every frequent word or phrase pass and few others.
 3. The candidates in a chunk become double-array tries of bounded size, and all positions of the chunk take
    their next word in them at the same time. The states that end a candidate are counted, and the counts of all
    chunks summed. So every chunk is read once, however many candidates the whole corpus has.
@@ -19,12 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.llm.text import broadcast_if_small, content, stored
-from beatline.session import ship_package
+from beatline.session import COMPRESSION, ship_package
 
 _CHUNK_TOKENS = 1 << 19
 #: Size of the bitmaps that candidates must pass, as a power of two.
@@ -83,12 +84,15 @@ def _opened(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
             yield np.frombuffer(tokens, np.int32), np.frombuffer(codes, np.uint64)
 
 
-def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _words(batches: Iterator[pd.DataFrame], bitmap: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The words of each chunk that pass the bitmap, and how often they occur there."""
     for batch in batches:
         for lang, words, codes, times in zip(batch["lang"], batch["words"], batch["codes"], batch["times"]):
             if len(times):
-                yield pd.DataFrame({"lang": lang, "word": [w.decode() for w in words.split(_BREAK)],
-                                    "code": np.frombuffer(codes, np.int64)[1:], "n": np.frombuffer(times, np.int64)})
+                codes, words = np.frombuffer(codes, np.uint64)[1:], words.split(_BREAK)
+                passed = np.flatnonzero(_passes(bitmap, codes))
+                yield pd.DataFrame({"lang": lang, "word": [words[i].decode() for i in passed],
+                                    "code": codes[passed].view(np.int64), "n": np.frombuffer(times, np.int64)[passed]})
 
 
 def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -103,23 +107,29 @@ def _passes(bitmap: np.ndarray, phrases: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(tokens: np.ndarray, codes: np.ndarray, bitmaps: list[np.ndarray], words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases of so many words start whose shorter phrases pass the bitmaps, and their hashes."""
-    at = np.flatnonzero((tokens[:-1] > 0) & (tokens[1:] > 0))
+def _phrases(tokens: np.ndarray, codes: np.ndarray, bitmaps: dict[int, np.ndarray], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of so many words start that pass the bitmaps, which go by number of words, and their hashes."""
+    if words == 1:
+        at = np.flatnonzero(tokens)
+        return at, codes[tokens[at]]
+    going = tokens > 0
+    if 1 in bitmaps:
+        going &= _passes(bitmaps[1], codes)[tokens]
+    at = np.flatnonzero(going[:-1] & going[1:])
     phrases = _join(codes[tokens[at]], codes[tokens[at + 1]])
-    if bitmaps:
-        passed = _passes(bitmaps[0], phrases)
+    if 2 in bitmaps:
+        passed = _passes(bitmaps[2], phrases)
         at, phrases = at[passed], phrases[passed]
     if words == 3:
         both = np.flatnonzero(at[1:] == at[:-1] + 1)
         at, phrases = at[both], _join(phrases[both], codes[tokens[at[both] + 2]])
-        if len(bitmaps) > 1:
-            passed = _passes(bitmaps[1], phrases)
+        if 3 in bitmaps:
+            passed = _passes(bitmaps[3], phrases)
             at, phrases = at[passed], phrases[passed]
     return at, phrases
 
 
-def _count_buckets(batches: Iterator[pd.DataFrame], bitmaps: list[np.ndarray], words: int, split: int) -> Iterator[pd.DataFrame]:
+def _count_buckets(batches: Iterator[pd.DataFrame], bitmaps: dict[int, np.ndarray], words: int, split: int) -> Iterator[pd.DataFrame]:
     """Partial counts of hash buckets, in ``2 ** split`` parts by the first bits of the hash."""
     def counted(held: list[np.ndarray]) -> pd.DataFrame:
         found, times = np.unique(np.concatenate(held), return_counts=True)
@@ -140,9 +150,14 @@ def _count_buckets(batches: Iterator[pd.DataFrame], bitmaps: list[np.ndarray], w
         yield counted(held)
 
 
-def _bitmap(chunks: DataFrame, bitmaps: list[np.ndarray], words: int, least: int) -> np.ndarray:
+def _split(chunks: DataFrame) -> int:
+    """Into how many parts counts are dealt, as a power of two: a few for each task."""
+    return min(12, max(4, math.ceil(math.log2(4 * chunks.rdd.getNumPartitions()))))
+
+
+def _bitmap(chunks: DataFrame, bitmaps: dict[int, np.ndarray], words: int, least: int) -> np.ndarray:
     """One bit for every range of hashes in which some bucket of phrases was counted ``least`` times or more."""
-    split = min(12, max(4, math.ceil(math.log2(4 * chunks.rdd.getNumPartitions()))))
+    split = _split(chunks)
     sent = chunks.sparkSession.sparkContext.broadcast(bitmaps)
 
     def frequent(part: pd.DataFrame) -> pd.DataFrame:
@@ -165,8 +180,28 @@ def _bitmap(chunks: DataFrame, bitmaps: list[np.ndarray], words: int, least: int
     return whole
 
 
-def _count_phrases(batches: Iterator[pd.DataFrame], bitmaps: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-    """How often each phrase that passes the bitmaps occurs in a chunk, by its word hashes."""
+def _summed(counted: np.ndarray) -> np.ndarray:
+    """Rows of first, second and third word and of counts: phrases in order, with the counts of equal ones added up."""
+    counted = counted[:, np.lexsort(counted[2::-1])]
+    starts = np.flatnonzero(np.append(True, (counted[:3, 1:] != counted[:3, :-1]).any(0))[:counted.shape[1]])
+    return np.stack([*counted[:3, starts], np.add.reduceat(counted[3], starts)]) if len(starts) else counted
+
+
+def _count_phrases(batches: Iterator[pd.DataFrame], bitmaps: dict[int, np.ndarray], split: int) -> Iterator[pd.DataFrame]:
+    """How often each phrase that passes the bitmaps occurs in some chunks, in ``2 ** split`` parts by its hash.
+
+    A part is kept as compressed columns. Its phrases are in order and share most of their words, so it takes much
+    less room than rows would.
+    """
+    def packed(held: list[np.ndarray]) -> pd.DataFrame:
+        counted = _summed(np.concatenate(held, 1))
+        parts = _join(_join(counted[0], counted[1]), counted[2]) >> np.uint64(64 - split)
+        counted = counted[:, np.argsort(parts, kind="stable")]
+        ends = np.cumsum(np.bincount(parts.astype(np.int64), minlength=1 << split)).tolist()
+        return pd.DataFrame([(part, pa.compress(data := counted[:, a:b].tobytes(), "zstd", asbytes=True), len(data))
+                             for part, (a, b) in enumerate(zip([0, *ends], ends)) if b > a], columns=["part", "counted", "size"])
+
+    held, size = [], 0
     for tokens, codes in _opened(batches):
         candidates = []
         for words in (2, 3):
@@ -177,7 +212,13 @@ def _count_phrases(batches: Iterator[pd.DataFrame], bitmaps: list[np.ndarray]) -
         candidates = np.concatenate(candidates)
         for start in range(0, len(candidates), TRIE_PHRASES):
             part = candidates[start:start + TRIE_PHRASES]
-            yield pd.DataFrame(part.view(np.int64), columns=["first", "second", "third"]).assign(a=PhraseTrie(part).count(tokens, codes))
+            held.append(np.stack([*part.T, PhraseTrie(part).count(tokens, codes).astype(np.uint64)]))
+            size += len(part)
+        if size > 2 * _CHUNK_TOKENS:
+            yield packed(held)
+            held, size = [], 0
+    if size:
+        yield packed(held)
 
 
 def _swap(masks: np.ndarray, turn: np.ndarray) -> np.ndarray:
@@ -271,15 +312,32 @@ class PhraseTrie:
         return np.bincount(ended[ended >= 0], minlength=len(self.phrases))
 
 
-def frequent_phrases(chunks: DataFrame, least: int) -> DataFrame:
-    """All phrases of two and three words that occur ``least`` times or more: word hashes and count ``a``."""
-    bitmaps: list[np.ndarray] = []
-    for words in (2, 3):
-        bitmaps.append(_bitmap(chunks, bitmaps, words, least))
-    sent = chunks.sparkSession.sparkContext.broadcast(bitmaps)
+def frequent_words(chunks: DataFrame, least: int, bitmap: np.ndarray) -> DataFrame:
+    """All words that occur ``least`` times or more in a language. Rare ones, which are most, stay where the bitmap stops them."""
+    sent = chunks.sparkSession.sparkContext.broadcast(bitmap)
+    found = chunks.select("lang", "words", "codes", "times").mapInPandas(
+        lambda b: _words(b, sent.value), "lang string, word string, code long, n long")
+    return found.groupBy("code", "lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def frequent_phrases(chunks: DataFrame, least: int, bitmap: np.ndarray) -> DataFrame:
+    """All phrases of two and three words that occur ``least`` times or more: word hashes and count ``a``.
+
+    ``bitmap`` is that of the frequent words.
+    """
+    bitmaps = {2: _bitmap(chunks, {1: bitmap}, 2, least)}
+    bitmaps[3] = _bitmap(chunks, bitmaps, 3, least)
+    sent, split = chunks.sparkSession.sparkContext.broadcast(bitmaps), _split(chunks)
+
+    def frequent(part: pd.DataFrame) -> pd.DataFrame:
+        every = [np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), np.uint64).reshape(4, -1)
+                 for data, size in zip(part["counted"], part["size"])]
+        counted = _summed(np.concatenate(every, 1))
+        return pd.DataFrame(counted[:, counted[3] >= least].T.astype(np.int64), columns=["first", "second", "third", "a"])
+
     counts = chunks.select("tokens", "codes").mapInPandas(
-        lambda b: _count_phrases(b, sent.value), "first long, second long, third long, a long")
-    return counts.groupBy("first", "second", "third").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+        lambda b: _count_phrases(b, sent.value, split), "part int, counted binary, size long")
+    return counts.groupBy("part").applyInPandas(frequent, "first long, second long, third long, a long")
 
 
 def _association(left: str, right: str) -> Column:
@@ -301,10 +359,11 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), content(F.col(text)).alias("text"))
-    chunks = stored(rows.mapInPandas(_read, "lang string, tokens binary, words binary, codes binary, times binary, n long"), "phrase_chunks")
-    words = stored(chunks.select("lang", "words", "codes", "times").mapInPandas(_words, "lang string, word string, code long, n long")
-                   .groupBy("code", "lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase_words")
-    found, words = frequent_phrases(chunks, least), broadcast_if_small(words)
+    chunks = stored(rows.mapInPandas(_read, "lang string, tokens binary, words binary, codes binary, times binary, n long"),
+                    "phrase_chunks", COMPRESSION)
+    common = _bitmap(chunks, {}, 1, least)
+    words = stored(frequent_words(chunks, least, common), "phrase_words")
+    found, words = frequent_phrases(chunks, least, common), broadcast_if_small(words)
     for place in ("first", "second", "third"):
         own = words.select(F.col("code").alias(place), F.struct("lang", "word", "n").alias(f"{place}_word"))
         found = found.join(own, place, "left")

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from beatline.llm import jobs, phrases
 from tests.support import assert_same_rows
@@ -60,6 +61,19 @@ def test_collocations_with_odd_rows(spark, monkeypatch):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_pairs_with_a_rare_word_are_not_counted():
+    codes = np.array([0, 5 << 60, 3 << 60, 9 << 60], np.uint64)  # the break, two frequent words and a rare one
+    bitmap = np.zeros(1 << phrases._MAP_BITS - 3, np.uint8)
+    for code in codes[1:3].tolist():
+        bit = code >> 64 - phrases._MAP_BITS
+        bitmap[bit >> 3] |= 1 << (bit & 7)
+    tokens = np.array([1, 2, 3, 1, 0, 2, 1, 1, 3], np.int32)
+    assert phrases._phrases(tokens, codes, {1: bitmap}, 2)[0].tolist() == [0, 5, 6]
+    chunk = {"lang": ["en"], "words": [b"a\xffb\xffc"], "codes": [codes.tobytes()], "times": [np.array([4, 2, 2]).tobytes()]}
+    kept = next(phrases._words([pd.DataFrame(chunk)], bitmap))
+    assert list(zip(kept["word"], kept["n"])) == [("a", 4), ("b", 2)]
+
+
 def test_trie_counts_every_occurrence():
     draw = np.random.default_rng(3)
     codes = np.append(np.uint64(0), draw.integers(1, 1 << 63, 500).astype(np.uint64))
